@@ -32,7 +32,7 @@ def validate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     tables = {name: raw(spark, folder, name)
               for name in ("products", "customers", "store_orders", "order_items", "stocks")}
     result = quality.validate(tables, spark=spark)
-    store = LayerStore(spark, scratch_root(spark), "quarantine")
+    store = LayerStore.fresh(spark, scratch_root(spark), "quarantine")
     stored = store.overwrite(result.quarantine, "rule_failures", allow_schema_change=True)
     return quality.quarantine_counts(stored)
 

@@ -82,13 +82,19 @@ def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 class LayerStore:
     """The tables of one layer, as a catalog database over a storage folder."""
 
-    def __init__(self, spark: SparkSession, root: str, layer: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, layer: str, fmt: str = "parquet",
+                 database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.layer = layer
+        self.layer = database or layer
         self.fmt = fmt
         self.location = f"{self.root}/{layer}"
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, root: str, layer: str, fmt: str = "parquet"):
+        """A store whose catalog database is unique to this run."""
+        return cls(spark, root, layer, fmt, database=f"{layer}_{uuid.uuid4().hex[:10]}")
+
     def ensure_layer(self) -> None:
         """Create the layer's database on demand."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.layer}` LOCATION '{self.location}'")
@@ -100,7 +106,7 @@ class LayerStore:
         return f"{self.location}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.layer)
+        return self.spark.catalog.tableExists(f"{self.layer}.{table}")
 
     def register_existing(self, table: str) -> bool:
         """Register a table whose files already lie in the layer folder."""

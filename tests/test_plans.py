@@ -26,14 +26,15 @@ def test_core_plans_have_no_python_or_cartesian(spark, data_root):
 
 def test_projection_pruned_at_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    text = plan_text(gold.dim_stores(spark, folder))
-    assert "ReadSchema: struct<store_id:bigint,store_name:string,phone:string,email:string," \
-           "street:string,city:string,state:string,zip_code:string,ingested_at:timestamp>" in text
+    text = plan_text(gold.fact_sales(spark, folder))
+    # Only the product ids are read for the existence test: the dedup's
+    # version struct is pruned away because nothing uses it.
+    assert "ReadSchema: struct<product_id:bigint>" in text
 
 
 def test_fact_lines_shuffled_once_on_order_id(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    text = plan_text(gold.fact_sales(spark, folder).hint("no-op"))
+    text = plan_text(gold.fact_sales(spark, folder))
     # The lines are deduplicated on an order_id shuffle that the join reuses.
     assert "hashpartitioning(order_id" in text
 

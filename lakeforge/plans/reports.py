@@ -17,6 +17,7 @@ from lakeforge.operators.dedup import latest_by_key
 from lakeforge.operators.hierarchy import walk_chains
 from lakeforge.operators.ranking import competition_rank
 from lakeforge.plans.kpis import per_order
+from lakeforge.session import checkpoint_dir
 
 
 def order_totals(fact: DataFrame) -> DataFrame:
@@ -199,6 +200,10 @@ def rfm_segments(metrics: DataFrame, as_of: date = date(2025, 1, 1)) -> DataFram
             .select("customer_id",
                     F.datediff(F.lit(as_of), F.col("last_purchase_date")).alias("recency_days"),
                     "purchase_count", "total_revenue"))
+    # The three ranks each read the base several times; a reliable checkpoint
+    # computes the sales plan under it once.
+    checkpoint_dir(base.sparkSession)
+    base = base.checkpoint(eager=True)
     n = base.count()
     ranked = competition_rank(base, "recency_days", "r_rank", descending=True)
     ranked = competition_rank(ranked, "purchase_count", "f_rank", descending=False)

@@ -64,10 +64,7 @@ ENTITIES: dict[str, EntitySpec] = {spec.name: spec for spec in [
                "list_price DECIMAL(12,2), discount DECIMAL(4,2)",
                # item_id is a line number, not a key candidate: several lines of
                # one product in one order collapse into one.
-               ("order_id", "product_id", "order_item_id"),
-               # Deduplicating on order_id alone lines the cleaned lines up with the
-               # cleaned orders, so the sales join needs no second shuffle of the lines.
-               cluster_by=("order_id",)),
+               ("order_id", "product_id", "order_item_id")),
     EntitySpec("stocks", "stocks", "store_id BIGINT, product_id BIGINT, quantity INT",
                ("store_id", "product_id", "stock_id"), partition_by="store_id"),
 ]}

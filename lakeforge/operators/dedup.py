@@ -6,21 +6,21 @@ descending with NULLs after values (text compares by code points).  The rule
 is a total order on rows, so the result does not depend on input order or
 partitioning.
 
-It is planned as a grouped ``max`` over a struct of the row.  The aggregate
-runs partially before the shuffle, so a hot key (say a third of all rows)
-is collapsed to one row per input partition on the map side instead of
-being sorted whole inside one task, as a window would require.
+Both plans reduce each key to at most one row per input partition before
+the shuffle, so a hot key or a large group of copies (say a third of all
+rows) never reaches one task whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, ArrayType, DataType
 
 _LATEST = "__latest"
+_RN = "__version_rank"
 
 
 def _orderable(dt: DataType) -> bool:
@@ -35,7 +35,7 @@ def _orderable(dt: DataType) -> bool:
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version_col: str | None = "ingested_at",
                   order_cols: Sequence[str] | None = None,
-                  cluster_by: Sequence[str] = ()) -> DataFrame:
+                  cluster_by: Sequence[str] = (), method: str = "window") -> DataFrame:
     """One row per distinct key: the latest version of that key.
 
     ``keys`` may be composite; NULL key values form one group per distinct
@@ -43,9 +43,16 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], version_col: str | None =
     non-key columns in table order, or ``order_cols`` when given.  Columns
     that cannot be ordered (maps) do not take part in the tie rule.
 
+    ``method="window"`` keeps the first row of each key in the tie order
+    (``row_number() == 1``); Spark runs a partial group limit before the
+    shuffle, so each map partition sends at most one row per key.
+    ``method="aggregate"`` takes a grouped ``max`` over a struct of the row,
+    also partially aggregated before the shuffle; Catalyst can prune it to a
+    plain distinct when only the key is used later.
+
     ``cluster_by`` (a subset of the key) shuffles on those columns only, so a
     later join or aggregate on them reuses the partitioning.  It gives up the
-    map-side combine, so use it only for keys without hot values.
+    map-side reduction, so use it only where no key can hold many rows.
     """
     keys = list(keys)
     if not keys:
@@ -63,6 +70,12 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], version_col: str | None =
         ordering = list(order_cols) + [c for c in rest if c not in order_cols]
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     ranked = [c for c in ordering if _orderable(types[c])]
+    if method == "window" and not cluster_by:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in ranked])
+        return (df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1)
+                .drop(_RN))
+    if method not in ("window", "aggregate"):
+        raise ValueError(f"unknown dedup method {method!r}")
     carried = [c for c in ordering if c not in ranked]
     # Field names are positional so that every column name is allowed.
     fields = [F.col(c).alias(f"f{i}") for i, c in enumerate(ranked + carried)]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.queries import gold, reports
 from lakeforge.queries._inputs import raw
+from lakeforge.plans.quality import validate
 from lakeforge.sources.tables import LayerStore
 
 
@@ -26,17 +27,18 @@ def test_core_plans_have_no_python_or_cartesian(spark, data_root):
 
 def test_projection_pruned_at_scan(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    text = plan_text(gold.fact_sales(spark, folder))
-    # Only the product ids are read for the existence test: the dedup's
-    # version struct is pruned away because nothing uses it.
-    assert "ReadSchema: struct<product_id:bigint>" in text
+    tables = {t: raw(spark, folder, t) for t in ("products", "customers", "store_orders",
+                                                  "order_items", "stocks")}
+    text = plan_text(validate(tables).passing["order_items"])
+    # The known-order lookup reads one column of the orders table.
+    assert "ReadSchema: struct<order_id:bigint>" in text
 
 
-def test_fact_lines_shuffled_once_on_order_id(spark, data_root):
+def test_dedup_reduces_before_the_shuffle(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     text = plan_text(gold.fact_sales(spark, folder))
-    # The lines are deduplicated on an order_id shuffle that the join reuses.
-    assert "hashpartitioning(order_id" in text
+    # Each map partition keeps one row per key before any line is shuffled.
+    assert "WindowGroupLimit" in text and "Partial" in text
 
 
 def test_partition_pruning(spark, data_root, scratch):

@@ -245,3 +245,29 @@ def staff_team_revenue(staffs: DataFrame, fact: DataFrame) -> DataFrame:
             .join(direct.withColumnRenamed("boss", "staff_id"), "staff_id", "left")
             .select("staff_id", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
                     "team_size", "team_revenue"))
+
+
+def stock_cover_days(fact_inventory: DataFrame, fact: DataFrame, window_days: int = 90
+                     ) -> DataFrame:
+    """Days of stock on hand at the recent selling rate, per store and product.
+
+    The rate is units sold in the ``window_days`` days ending on the latest
+    order date (all stores), divided by ``window_days``.  Sales are reduced to
+    one row per store and product before they meet the inventory.  Cover is
+    NULL when nothing sold in the window or the quantity is unusable (NULL or
+    negative).
+    """
+    latest = fact.agg(F.max("order_date").alias("d")).first()["d"]
+    if latest is None:
+        recent = fact.limit(0)
+    else:
+        recent = fact.where(F.col("order_date") > F.date_sub(F.lit(latest), window_days))
+    sold = (recent.groupBy("store_id", "product_id")
+            .agg(F.sum("quantity").alias("units_sold")))
+    rate = F.col("units_sold") / F.lit(float(window_days))
+    usable = F.col("quantity").isNotNull() & (F.col("quantity") >= 0)
+    return (fact_inventory.join(sold, ["store_id", "product_id"], "left")
+            .select("store_id", "product_id", F.col("quantity").alias("on_hand"),
+                    F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+                    F.when(usable & (F.col("units_sold") > 0),
+                           F.col("quantity") / rate).alias("cover_days")))

@@ -87,6 +87,12 @@ def staff_team_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.staff_team_revenue(silver(spark, folder, "staffs"), fact_sales(spark, folder))
 
 
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock on hand at the last 90 days' selling rate, per store and product."""
+    return reports.stock_cover_days(star.fact_inventory(silver(spark, folder, "stocks")),
+                                    fact_sales(spark, folder))
+
+
 _FACT = f"({S.FACT_SALES_SQL}) f"
 _DIM_PRODUCTS = f"({S.DIM_PRODUCTS_SQL})"
 _STOCKS = f"({S.SILVER_STOCKS_SQL})"
@@ -247,3 +253,14 @@ direct AS (SELECT manager_id AS boss, count(*) AS n FROM st WHERE manager_id IS
 SELECT s.staff_id, coalesce(d.n, 0) AS direct_reports, t.team_size, t.team_revenue
 FROM st s LEFT JOIN team t ON t.boss = s.staff_id LEFT JOIN direct d ON d.boss = s.staff_id
 """
+STOCK_COVER_DAYS_SQL = f"""
+WITH latest AS (SELECT max(order_date) AS d FROM {_FACT}),
+     sold AS (SELECT f.store_id, f.product_id, sum(f.quantity) AS units_sold
+              FROM {_FACT}, latest WHERE f.order_date > latest.d - INTERVAL 90 DAY
+              GROUP BY f.store_id, f.product_id)
+SELECT i.store_id, i.product_id, i.quantity AS on_hand,
+       coalesce(s.units_sold, 0)::BIGINT AS units_sold,
+       CASE WHEN i.quantity >= 0 AND s.units_sold > 0
+            THEN i.quantity / (s.units_sold / 90.0) END AS cover_days
+FROM {_STOCKS} i LEFT JOIN sold s ON i.store_id = s.store_id AND i.product_id = s.product_id
+"""

@@ -21,7 +21,7 @@ CASES = [
     (reports, "order_status_summary"), (reports, "customer_cohort_retention"),
     (reports, "product_price_history"), (reports, "email_domain_counts"),
     (reports, "discount_summary"), (reports, "orphan_order_lines"), (reports, "rfm_segments"),
-    (reports, "staff_hierarchy"), (reports, "staff_team_revenue"),
+    (reports, "staff_hierarchy"), (reports, "staff_team_revenue"), (reports, "stock_cover_days"),
     (quality, "duplicate_report"), (quality, "referential_integrity_report"),
     (quality, "validate_quarantine"),
     (jobs, "path_table_io"), (jobs, "ingest_partitioned"),

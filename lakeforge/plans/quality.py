@@ -21,17 +21,25 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def duplicate_profile(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows, distinct rows, distinct keys and keys delivered in
     more than one version (distinct rows once the ingestion stamp is
-    ignored).  NULL key parts compare equal."""
+    ignored).  NULL key parts compare equal.
+
+    One grouped count over all columns (partially aggregated, so repeated
+    rows collapse on the map side) feeds every measure.
+    """
     tag = F.lit(name).alias("table_name")
-    raw_rows = df.agg(F.count(F.lit(1)).alias("raw_rows")).select(tag, "raw_rows")
-    distinct_rows = (df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-                     .select(tag, "distinct_rows"))
-    payload = df.drop(INGESTED_AT) if INGESTED_AT in df.columns else df
-    per_key = payload.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"))
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    totals = rows.agg(F.sum("copies").alias("raw_rows"),
+                      F.count(F.lit(1)).alias("distinct_rows")).select(tag, "raw_rows",
+                                                                        "distinct_rows")
+    payload = [c for c in df.columns if c != INGESTED_AT]
+    per_key = (rows.select(*payload).distinct().groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("versions")))
     key_stats = (per_key.agg(F.count(F.lit(1)).alias("distinct_keys"),
                              F.count_if(F.col("versions") >= 2).alias("versioned_keys"))
                  .select(tag, "distinct_keys", "versioned_keys"))
-    return raw_rows.join(distinct_rows, "table_name").join(key_stats, "table_name")
+    return (totals.join(key_stats, "table_name")
+            .select("table_name", F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+                    "distinct_rows", "distinct_keys", "versioned_keys"))
 
 
 def duplicate_report(tables: Mapping[str, DataFrame],

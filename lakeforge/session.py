@@ -11,12 +11,18 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins from runtime sizes
 # (so a small side is broadcast only once it is measured small) and splits
-# skewed shuffle partitions; timestamps are handled in UTC.
+# skewed shuffle partitions; timestamps are handled in UTC.  The jobs are
+# correct without them; they are what a cluster deployment should set.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (latest version per order) grows with the data: keep it
+    # in RocksDB on local disk with changelog checkpoints, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,5 +1,7 @@
 """Plan shape: no Python in the relational plans, pruning reaches the scan."""
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +13,10 @@ from lakeforge.sources.tables import LayerStore
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_core_plans_have_no_python_or_cartesian(spark, data_root):

@@ -23,6 +23,7 @@ class EntitySpec:
     partition_by: str | None = None   # bronze layout column
     fixed_size: bool = False          # reference data that does not grow
     cluster_by: tuple[str, ...] = ()  # shuffle key for dedup, when a later join wants it
+    silver_bucket_by: tuple[str, ...] = ()  # silver table bucketed on these columns
 
     @property
     def schema(self) -> StructType:
@@ -58,13 +59,15 @@ ENTITIES: dict[str, EntitySpec] = {spec.name: spec for spec in [
     EntitySpec("store_orders", "orders",
                "order_id BIGINT, customer_id BIGINT, order_status STRING, order_date STRING, "
                "required_date STRING, shipped_date STRING, store_id BIGINT, staff_id BIGINT",
-               ("order_id",), steps=("order_date",)),
+               ("order_id",), steps=("order_date",), silver_bucket_by=("order_id",)),
     EntitySpec("order_items", "order_items",
                "order_id BIGINT, item_id INT, product_id BIGINT, quantity INT, "
                "list_price DECIMAL(12,2), discount DECIMAL(4,2)",
                # item_id is a line number, not a key candidate: several lines of
                # one product in one order collapse into one.
-               ("order_id", "product_id", "order_item_id")),
+               ("order_id", "product_id", "order_item_id"),
+               # Bucketed like silver orders, so the sales fact joins them in place.
+               silver_bucket_by=("order_id",)),
     EntitySpec("stocks", "stocks", "store_id BIGINT, product_id BIGINT, quantity INT",
                ("store_id", "product_id", "stock_id"), partition_by="store_id"),
 ]}

@@ -31,16 +31,23 @@ def counts_frame(spark: SparkSession, label: str, counts: Mapping[str, int]) ->
 
 
 def silver_refresh(bronze: Mapping[str, DataFrame], silver: LayerStore,
-                   as_of: datetime | None = None, allow_schema_change: bool = False
-                   ) -> dict[str, int]:
-    """Clean each bronze table into its silver table, replacing the old contents."""
+                   as_of: datetime | None = None, allow_schema_change: bool = False,
+                   buckets: int | None = None) -> dict[str, int]:
+    """Clean each bronze table into its silver table, replacing the old contents.
+
+    Orders and order lines are stored bucketed on ``order_id`` with the same
+    bucket count (``buckets``, default the shuffle partition count), so the
+    sales fact joins them without shuffling either.
+    """
     as_of = as_of or run_instant()
     counts = {}
     for name, spec in ENTITIES.items():
         if name not in bronze:
             raise KeyError(f"bronze table {name} is missing")
         written = silver.overwrite(clean(bronze[name], spec, as_of), spec.silver_name,
-                                   allow_schema_change=allow_schema_change)
+                                   allow_schema_change=allow_schema_change,
+                                   bucket_by=list(spec.silver_bucket_by) or None,
+                                   buckets=buckets)
         counts[spec.silver_name] = written.count()
     return counts
 

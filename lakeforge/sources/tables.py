@@ -89,6 +89,8 @@ class LayerStore:
         self.layer = database or layer
         self.fmt = fmt
         self.location = f"{self.root}/{layer}"
+        # Bucketing chosen for a table by this store, kept for later overwrites.
+        self.bucketing: dict[str, tuple[list[str], int]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str, layer: str, fmt: str = "parquet"):
@@ -129,27 +131,44 @@ class LayerStore:
         return self.spark.table(self.qualified(table))
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
-                  allow_schema_change: bool = False) -> DataFrame:
+                  allow_schema_change: bool = False, bucket_by: list[str] | None = None,
+                  buckets: int | None = None) -> DataFrame:
         """Replace a table's whole contents via a staged copy.
 
         A table that exists keeps its schema unless ``allow_schema_change``;
         a refused or failed overwrite leaves the old contents in place.
+
+        ``bucket_by`` with ``buckets`` stores the table hash-bucketed (and
+        sorted) on those columns: joins and aggregates on them between tables
+        with the same bucket count then read co-located data and shuffle
+        neither side.  The choice is kept for later overwrites by this store.
         """
+        if bucket_by:
+            self.bucketing[table] = (list(bucket_by), int(buckets or self._default_buckets()))
+        layout = self.bucketing.get(table)
         self.ensure_layer()
         if self.exists(table) and not allow_schema_change:
             check_schema(self.read(table).schema, df.schema, f"{self.layer}.{table}")
         stage = f"{self.root}/_staging/{self.layer}/{table}-{uuid.uuid4().hex}"
         df.write.mode("overwrite").format(self.fmt).save(stage)
         staged = self.spark.read.format(self.fmt).load(stage)
+        if layout:
+            # One shuffle into the buckets, so each bucket is one file.
+            staged = staged.repartition(layout[1], *layout[0])
         writer = (staged.write.mode("overwrite").format(self.fmt)
                   .option("path", self.table_path(table)))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if layout:
+            writer = writer.bucketBy(layout[1], *layout[0]).sortBy(*layout[0])
         writer.saveAsTable(f"{self.layer}.{table}")
         remove_own_folder(self.spark, stage)
         self.spark.catalog.refreshTable(f"{self.layer}.{table}")
         return self.read(table)
 
+    def _default_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append rows (bronze tables only grow)."""
         self.ensure_layer()

@@ -53,3 +53,23 @@ def test_partition_pruning(spark, data_root, scratch):
                             partition_by=["category_id"])
     text = plan_text(table.where(F.col("category_id") == 3))
     assert "PartitionFilters: [isnotnull(category_id" in text
+
+
+def test_silver_orders_and_lines_join_without_shuffle(spark, data_root, scratch):
+    from lakeforge.entities import ENTITIES
+    from lakeforge.plans import star
+    from lakeforge.plans.refresh import silver_refresh
+
+    folder = os.path.join(data_root, "sf0.01")
+    silver = LayerStore.fresh(spark, scratch, "silver")
+    silver_refresh({n: raw(spark, folder, n) for n in ENTITIES}, silver)
+    # As when neither side is small enough to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = star.fact_sales(silver.read("order_items"), silver.read("orders"),
+                               silver.read("products"))
+        text = plan_text(fact)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in text
+    assert "hashpartitioning(order_id" not in text

@@ -55,7 +55,9 @@ ENTITIES: dict[str, EntitySpec] = {spec.name: spec for spec in [
     EntitySpec("customers", "customers",
                "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, "
                "phone STRING, street STRING, city STRING, state STRING, zip_code STRING",
-               ("customer_id",), steps=("email_domain", "full_name")),
+               ("customer_id",), steps=("email_domain", "full_name"),
+               # The lifetime-value join meets per-customer metrics on customer_id.
+               silver_bucket_by=("customer_id",)),
     EntitySpec("store_orders", "orders",
                "order_id BIGINT, customer_id BIGINT, order_status STRING, order_date STRING, "
                "required_date STRING, shipped_date STRING, store_id BIGINT, staff_id BIGINT",

@@ -143,7 +143,8 @@ class LayerStore:
         with the same bucket count then read co-located data and shuffle
         neither side.  The choice is kept for later overwrites by this store.
         """
-        if bucket_by:
+        if bucket_by and self.fmt == "parquet":
+            # Bucketed tables are a feature of the catalog's file-source tables.
             self.bucketing[table] = (list(bucket_by), int(buckets or self._default_buckets()))
         layout = self.bucketing.get(table)
         self.ensure_layer()

@@ -1,4 +1,4 @@
-"""lakeforge: a medallion-style retail lakehouse on plain Apache Spark.
+"""lakeforge: a layered (bronze, silver, gold) retail lakehouse on plain Apache Spark.
 
 Raw CSV entity folders are ingested incrementally into append-only bronze
 tables, cleaned and deduplicated into silver tables from declarative entity

@@ -143,9 +143,9 @@ class LayerStore:
         with the same bucket count then read co-located data and shuffle
         neither side.  The choice is kept for later overwrites by this store.
         """
-        if bucket_by and self.fmt == "parquet":
+        if bucket_by:
             # Bucketed tables are a feature of the catalog's file-source tables.
-            self.bucketing[table] = (list(bucket_by), int(buckets or self._default_buckets()))
+            self.bucket_table(table, list(bucket_by), buckets)
         layout = self.bucketing.get(table)
         self.ensure_layer()
         if self.exists(table) and not allow_schema_change:
@@ -167,6 +167,11 @@ class LayerStore:
         self.spark.catalog.refreshTable(f"{self.layer}.{table}")
         return self.read(table)
 
+    def bucket_table(self, table: str, columns: list[str], buckets: int | None = None) -> None:
+        """Store ``table`` bucketed on ``columns`` from its next write on."""
+        if columns and self.fmt == "parquet":
+            self.bucketing[table] = (list(columns), int(buckets or self._default_buckets()))
+
     def _default_buckets(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -64,3 +64,36 @@ def test_merge_matches_brute_force(spark, target, source):
     s = spark.createDataFrame(source, SCHEMA)
     got = sorted((tuple(r) for r in merge_rows(t, s, ["k"], "ts").collect()), key=repr)
     assert got == brute_upsert(target, source)
+
+
+def brute_walk(parents):
+    out = {}
+    for start in parents:
+        path, at, broken, cycle = [start], start, False, False
+        while True:
+            nxt = parents[at]
+            if nxt is None:
+                break
+            if nxt not in parents:
+                broken = True
+                break
+            if nxt in path:
+                cycle = True
+                break
+            path.append(nxt)
+            at = nxt
+        out[start] = (len(path) - 1, at, broken, cycle, path)
+    return out
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.lists(st.one_of(st.none(), st.integers(0, 11)), min_size=1, max_size=9))
+def test_walk_chains_matches_brute_force(spark, data):
+    from lakeforge.operators.hierarchy import walk_chains
+    parents = dict(enumerate(data))
+    df = spark.createDataFrame([(k, v) for k, v in parents.items()],
+                               "staff_id bigint, manager_id bigint")
+    got = {r.staff_id: (r.depth, r.top_id, r.broken, r.in_cycle, list(r.path))
+           for r in walk_chains(df).collect()}
+    assert got == brute_walk(parents)

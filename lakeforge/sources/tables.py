@@ -35,6 +35,11 @@ def path_has_data(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(p)) > 0
 
 
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the current run."""
     fs, p = _fs_path(spark, path)
@@ -65,6 +70,7 @@ def write_path(df: DataFrame, path: str, staging_root: str, partition_by: list[s
     spark = df.sparkSession
     if not allow_schema_change and path_has_data(spark, path):
         check_schema(spark.read.format(fmt).load(path).schema, df.schema, path)
+    root_is_new = not _fs_exists(spark, staging_root)
     stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
     df.write.mode("overwrite").format(fmt).save(stage)
     writer = spark.read.format(fmt).load(stage).write.mode("overwrite").format(fmt)
@@ -72,6 +78,8 @@ def write_path(df: DataFrame, path: str, staging_root: str, partition_by: list[s
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     remove_own_folder(spark, stage)
+    if root_is_new:
+        remove_own_folder(spark, staging_root)
     return read_path(spark, path, fmt)
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeforge.llm import language, secrets, toxicity
 from lakeforge.llm.bpe import encode_digests
 from lakeforge.llm.embeddings import near_duplicate_vectors
 from lakeforge.llm.fingerprint import edited_fingerprints
 from lakeforge.llm.minhash import near_duplicates
+from lakeforge.llm.ngram import train_and_score
 from lakeforge.llm.packing import pack_documents
 from lakeforge.llm.scratch import Scratch
 from lakeforge.llm.warc import read_archives, write_archives
@@ -20,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -57,3 +65,34 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         return pages.limit(0).selectExpr("page_id", "0L AS payload_bytes", "'' AS payload_digest", "'' AS record_type", "0L AS refers_to")
     return read_archives(spark, archives, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    scored = train_and_score(_table(spark, folder, "documents"), held_out=_fold(7) == 2)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, from its text, markup and address."""
+    model = language.train(_table(spark, folder, "documents"))
+    found = language.identify(language.page_evidence(_table(spark, folder, "pages")), model)
+    return found.withColumnRenamed("id", "page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs = _table(spark, folder, "documents")
+    network = toxicity.train(docs, _table(spark, folder, "labels"), learn_from=_fold(4) != 2)
+    return toxicity.score(docs, network, limit=0.3).withColumn("held_out", _fold(4) == 2)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by rule and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.train(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

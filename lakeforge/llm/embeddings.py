@@ -69,7 +69,7 @@ def _windows(least: float):
             tail = batch.slice(max(0, batch.num_rows - WINDOW))
             ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
             kind = np.stack([batch.column("pass").to_numpy(), batch.column("label").to_numpy(), _lengths(batch.column("vector"))])
-            links = LocalLinks(len(ids))
+            links = LocalLinks(ids)
             for start in range(0, len(ids), WINDOW):
                 stop = min(start + WINDOW, len(ids))
                 upto = min(stop + WINDOW, len(ids))
@@ -78,8 +78,7 @@ def _windows(least: float):
                 for i in np.flatnonzero(near.sum(1) > 1):
                     others = np.flatnonzero(near[i]) + start
                     links.add(start + i, others[others > start + i])
-            pairs = np.array(links.edges, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in links.edges()], ["a", "b"])
     return run
 
 

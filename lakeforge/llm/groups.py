@@ -66,15 +66,21 @@ def block_pairs(rows: DataFrame, key: str, id_column: str, per_block: int) -> Da
 
 
 class LocalLinks:
-    """Links among n rows at hand, reduced to as many as connect them."""
+    """Groups of linked rows among some rows at hand."""
 
-    def __init__(self, n: int):
-        self.group = np.arange(n)
-        self.edges: list[tuple[int, int]] = []
+    def __init__(self, ids: np.ndarray):
+        self.ids = ids
+        self.group = np.arange(len(ids))
 
     def add(self, i: int, others: np.ndarray) -> None:
         """Link row i with each of the others."""
-        for j in others:
-            if self.group[i] != self.group[j]:
-                self.edges.append((i, int(j)))
-                self.group[self.group == self.group[j]] = self.group[i]
+        for group in np.unique(self.group[others]):
+            self.group[self.group == group] = self.group[i]
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each linked row with the smallest id of its group, so that equal groups give equal edges."""
+        least = np.full(len(self.ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.group, self.ids)
+        roots = least[self.group]
+        linked = roots != self.ids
+        return self.ids[linked], roots[linked]

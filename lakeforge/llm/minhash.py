@@ -125,13 +125,13 @@ def _link_blocks(percent: int):
     """Links within or between blocks, reduced to as many as connect the same rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, int]] = []
+            found = [(np.zeros(0, np.int64),) * 2]
             for row in range(batch.num_rows):
                 left, right = _side(batch.column(0), row), _side(batch.column(1), row)
                 n = len(left[0])
                 ids, sizes, marks = left[:3] if right is None else (np.concatenate(x) for x in zip(left[:3], right[:3], strict=True))
                 sets = left[3] if right is None or left[3] is None else left[3] + right[3]
-                links = LocalLinks(len(ids))
+                links = LocalLinks(ids)
                 for i in range(n):
                     others = np.arange(i + 1 if right is None else n, len(ids))
                     others = others[links.group[others] != links.group[i]]
@@ -142,9 +142,8 @@ def _link_blocks(percent: int):
                         both = _shared(sets[i], [sets[j] for j in others])
                         others = others[100 * both >= percent * (sizes[others] + sizes[i] - both)]
                     links.add(i, others)
-                found += [(ids[i], ids[j]) for i, j in links.edges]
-            pairs = np.array(found, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                found.append(links.edges())
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
     return run
 
 

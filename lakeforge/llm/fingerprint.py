@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.llm.bpe import text_column
+from lakeforge.llm.scratch import Scratch
 from lakeforge.llm.words import mix, text_bytes, text_slices
 
 WINDOW = 32
@@ -28,7 +29,7 @@ FILTER_BYTES, PER_FILTER, BITS_EACH = 128, 64, 4
 LEVELS = WINDOW * (WINDOW - 1) // 2 + 1
 PIECE_BYTES = 1 << 17
 #: Text that goes to one task of the fingerprint stage, in code points.
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 2_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -203,7 +204,9 @@ def _with_next(docs: DataFrame) -> DataFrame:
     firsts = cut.groupBy("slice").agg(F.max("doc_id").alias("doc_id"))
     # One row a slice: the slice before it also needs its first document, and the last needs the very first.
     order = Window.orderBy("slice")
-    guests = firsts.select(F.coalesce(F.lag("slice").over(order), F.max("slice").over(Window.partitionBy())).alias("to"), "doc_id")
+    # Stored first, so that its size is known and the texts need no further shuffle to meet it.
+    guests = Scratch(docs.sparkSession).keep(
+        firsts.select(F.coalesce(F.lag("slice").over(order), F.max("slice").over(Window.partitionBy())).alias("to"), "doc_id"))
     followers = docs.join(guests, "doc_id").select(F.col("to").alias("slice"), "doc_id", "text", F.lit(1).alias("place"))
     return cut.withColumn("place", F.lit(0)).unionByName(followers)
 

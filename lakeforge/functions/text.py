@@ -21,3 +21,7 @@ def joined_name(first: Column | str, last: Column | str) -> Column:
     """First and last name joined by one space; NULL parts are skipped with
     their space, so two NULLs give the empty string."""
     return F.concat_ws(" ", first, last)
+
+
+# Rows as JSON text keep their NULLs and the microseconds of timestamps.
+WHOLE_ROW_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

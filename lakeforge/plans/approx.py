@@ -3,9 +3,6 @@ exact cost, with stated error bounds."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,53 +41,20 @@ def approx_order_value_percentiles(order_totals: DataFrame) -> DataFrame:
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-# ---------------------------------------------------------------------------
-# Frequent items (Misra-Gries summaries)
-
 def frequent_items(df: DataFrame, column: str, support: float, epsilon: float) -> DataFrame:
     """Items holding at least ``support`` of all rows, with estimated counts.
 
     Every item with count >= support * N is reported, none below
     (support - epsilon) * N, and each estimate is within epsilon * N.  One
-    pass: each task keeps a summary of ``ceil(2 / epsilon)`` counters, so its
-    undercount is below epsilon * N / 2 and the per-partition summaries are
-    merged by a small grouped sum.  ``column`` must be a BIGINT.
+    aggregate reads the rows once; its sketch tracks a fixed number of items.
     """
-    k = int(-(-2 // epsilon))
-
-    # Defined here so that it travels to the Python workers by value.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One partition's Misra-Gries summary: at most k counters, each an
-        undercount of its item by at most (rows seen) / (k + 1).  Batches are
-        merged in with the mergeable-summary rule: add the counters, subtract
-        the (k+1)-th largest and keep what stays positive."""
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(batch)
-            if values.empty:
-                continue
-            merged = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            summary = merged
-        items = pd.DataFrame({"kind": ["item"] * len(summary),
-                              "item": summary.index.to_numpy(dtype="int64"),
-                              "cnt": summary.to_numpy(dtype="int64")})
-        total = pd.DataFrame({"kind": ["rows"], "item": [0], "cnt": [seen]})
-        yield pd.concat([items, total], ignore_index=True)
-
-    summaries = df.select(column).mapInPandas(summarize, "kind string, item long, cnt long")
-    totals = summaries.groupBy("kind", "item").agg(F.sum("cnt").alias("cnt"))
-    n = totals.where(F.col("kind") == "rows").select(F.col("cnt").alias("n"), F.lit(1).alias("j"))
-    items = totals.where(F.col("kind") == "item").withColumn("j", F.lit(1))
-    # ``n`` is a single row.
-    threshold = (support - epsilon / 2)
-    return (items.join(F.broadcast(n), "j")
-            .where(F.col("cnt") >= F.lit(threshold) * F.col("n"))
-            .select(F.col("item").alias(column), F.col("cnt").alias("est_lines")))
+    tracked = int(8 / epsilon)
+    most = int(2 / support)
+    found = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.item").isNotNull())
+            .where(F.col("t.count") >= F.lit(support - epsilon / 2) * F.col("n"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("est_lines")))
 
 
 def approx_frequent_products(fact: DataFrame, support: float = 0.01,

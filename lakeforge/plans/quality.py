@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.functions.text import WHOLE_ROW_JSON
 from lakeforge.entities import INGESTED_AT
 from lakeforge.functions.dates import parse_order_day
 
@@ -177,7 +178,7 @@ def validate(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFAULT_RU
             quarantined.append(
                 flagged.where(F.col(flag))
                 .select(F.lit(table).alias("table_name"), F.lit(rule.name).alias("rule"),
-                        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("raw_row")))
+                        F.to_json(F.struct(*[F.col(c) for c in cols]), WHOLE_ROW_JSON).alias("raw_row")))
         ok = ~reduce(lambda a, b: a | b, [F.col(f) for f in flags])
         passing[table] = flagged.where(ok).select(*cols)
     quarantine = _union_all(quarantined)

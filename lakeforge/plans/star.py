@@ -53,13 +53,9 @@ def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -
     Amounts use the line's own unit price, in exact decimals:
     ``gross_amount = list_price * quantity`` and
     ``net_amount = gross_amount * (1 - discount)``; a NULL input gives NULL.
-    The product side is only an existence test.  It is written as an inner
-    join with the distinct product ids (equal to a semi join) placed after
-    the order join: a semi join would be pushed below the order join and
-    cost the lines an extra shuffle when products are too big to broadcast.
-    Lines and orders are both partitioned on ``order_id`` by their dedup, so
-    their join shuffles nothing more; Spark broadcasts the product ids when
-    they measure small, and otherwise AQE splits the best seller's partition.
+    ``products`` is only asked whether an id exists, so rows may repeat: raw
+    products serve as well as silver ones, and let Spark split the lines of a
+    best seller, which it can't do once a dedup has dealt the products.
     """
     order_cols = orders.select("order_id", "store_id", "customer_id", "staff_id", "order_date",
                                "required_date", "shipped_date",
@@ -67,7 +63,7 @@ def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -
     gross = F.col("list_price") * F.col("quantity")
     return (order_items
             .join(order_cols, "order_id")
-            .join(products.select("product_id").distinct(), "product_id")
+            .join(products.select("product_id"), "product_id", "left_semi")
             .select("order_id", "product_id", "store_id", "customer_id", "staff_id", "quantity",
                     gross.alias("gross_amount"), "discount",
                     (gross * (F.lit(1) - F.col("discount"))).alias("net_amount"),

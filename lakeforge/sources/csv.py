@@ -25,6 +25,15 @@ CSV_READ_OPTIONS = {
 }
 
 
+# A file counts as new until it has been read, however old its modification
+# time is, and a backlog is read oldest first in batches of bounded size.
+STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "maxFileAge": "36500d",
+    "maxFilesPerTrigger": "1000",
+}
+
+
 def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
                      options: dict | None = None) -> StructType:
     """Infer column types from a sample of a headered CSV file or folder.
@@ -49,5 +58,5 @@ def read_csv_stream(spark: SparkSession, folder: str, schema: StructType,
     file is read once; files are tracked by path, so an edited file is not
     read again."""
     return (spark.readStream.schema(schema)
-            .options(**{**CSV_READ_OPTIONS, "recursiveFileLookup": "true", **(options or {})})
+            .options(**{**CSV_READ_OPTIONS, **STREAM_OPTIONS, **(options or {})})
             .csv(folder))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.entities import ENTITIES, INGESTED_AT, EntitySpec
-from lakeforge.sources.csv import read_csv_stream
+from lakeforge.sources.csv import infer_csv_schema, read_csv_stream
 from lakeforge.sources.tables import LayerStore
 
 
@@ -36,7 +36,7 @@ class IngestRun:
 
 
 def _table_rows(store: LayerStore, table: str) -> int:
-    if not store.register_existing(table):
+    if not store.exists(table):
         return 0
     store.spark.catalog.refreshTable(f"{store.layer}.{table}")
     return store.read(table).count()
@@ -68,18 +68,43 @@ def entity_folders(spark: SparkSession, raw_root: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
+def undeclared_spec(spark: SparkSession, source_dir: str, name: str, store: LayerStore,
+                    options: dict | None = None) -> EntitySpec:
+    """The spec of an entity that no schema was declared for.
+
+    The first load infers it: whole numbers become BIGINT, other numbers
+    DOUBLE, and everything else stays text.  Later loads take the columns of
+    the bronze table, so types never change between runs.
+    """
+    if store.exists(name):
+        schema = [(f.name, f.dataType.simpleString()) for f in store.read(name).schema
+                  if f.name != INGESTED_AT]
+    else:
+        found = infer_csv_schema(spark, source_dir, options={"recursiveFileLookup": "true",
+                                                             **(options or {})})
+        kinds = {"int": "bigint", "bigint": "bigint", "double": "double"}
+        schema = [(f.name, "double" if f.dataType.simpleString().startswith("decimal")
+                   else kinds.get(f.dataType.simpleString(), "string")) for f in found]
+    return EntitySpec(name, name, ", ".join(f"`{c}` {kind}" for c, kind in schema), ())
+
+
 def ingest_entities(spark: SparkSession, raw_root: str, store: LayerStore, checkpoint_root: str,
                     specs: Mapping[str, EntitySpec] = ENTITIES,
                     options: dict | None = None) -> list[IngestRun]:
-    """Load every known entity folder under ``raw_root`` into its bronze table."""
-    names = [n for n in entity_folders(spark, raw_root) if n in specs]
+    """Load every entity folder under ``raw_root`` into its bronze table.
+
+    A folder without a spec gets one from its files (see ``undeclared_spec``).
+    """
+    names = entity_folders(spark, raw_root)
     before = {n: _table_rows(store, n) for n in names}
     started = {}
     failures = {}
     for name in names:
+        folder = f"{raw_root.rstrip('/')}/{name}"
         try:
+            spec = specs.get(name) or undeclared_spec(spark, folder, name, store, options)
             started[name] = start_entity_stream(
-                spark, f"{raw_root.rstrip('/')}/{name}", specs[name], store,
+                spark, folder, spec, store,
                 f"{checkpoint_root.rstrip('/')}/{name}", options=options)
         except Exception as exc:
             failures[name] = exc
@@ -102,7 +127,7 @@ def bronze_tables(store: LayerStore, specs: Mapping[str, EntitySpec] = ENTITIES
     table stores its partition column last)."""
     out = {}
     for name, spec in specs.items():
-        if store.register_existing(name):
+        if store.exists(name):
             df = store.read(name)
             out[name] = df.select(*spec.columns, *[c for c in df.columns
                                                   if c not in spec.columns])

@@ -11,6 +11,7 @@ single-writer protocol, not an atomic commit.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,21 +117,55 @@ class LayerStore:
         return f"{self.location}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.layer}.{table}")
+        """Whether the layer holds the table, as its storage tells.
 
-    def register_existing(self, table: str) -> bool:
-        """Register a table whose files already lie in the layer folder."""
-        if self.exists(table):
+        A new session starts with an empty catalog, so a table that only
+        storage knows is registered first, with the buckets it was written in.
+        """
+        if self.spark.catalog.tableExists(f"{self.layer}.{table}"):
             return True
         if not path_has_data(self.spark, self.table_path(table)):
             return False
         self.ensure_layer()
+        layout = self._stored_layout(table)
+        if layout:
+            self.bucketing.setdefault(table, layout)
+            columns = ", ".join(f"`{c}`" for c in layout[0])
+            schema = self.spark.read.format(self.fmt).load(self.table_path(table)).schema
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({fields}) USING {self.fmt} "
+                           f"CLUSTERED BY ({columns}) SORTED BY ({columns}) "
+                           f"INTO {layout[1]} BUCKETS LOCATION '{self.table_path(table)}'")
+            return True
         self.spark.catalog.createTable(f"{self.layer}.{table}", path=self.table_path(table),
                                        source=self.fmt)
         if self.read(table).columns and self._is_partitioned_folder(table):
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)}")
         return True
 
+    def _layout_file(self, table: str) -> str:
+        return f"{self.table_path(table)}/_buckets.json"
+
+    def _stored_layout(self, table: str) -> tuple[list[str], int] | None:
+        """Bucket columns and count noted beside a table's files, if any."""
+        fs, p = _fs_path(self.spark, self._layout_file(table))
+        if not fs.exists(p):
+            return None
+        given = fs.open(p)
+        try:
+            columns, buckets = json.loads(bytes(given.readAllBytes()).decode())
+        finally:
+            given.close()
+        return columns, buckets
+
+    def _store_layout(self, table: str) -> None:
+        fs, p = _fs_path(self.spark, self._layout_file(table))
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(self.bucketing[table]).encode()))
+        finally:
+            out.close()
+
     def _is_partitioned_folder(self, table: str) -> bool:
         fs, p = _fs_path(self.spark, self.table_path(table))
         return any("=" in s.getPath().getName() for s in fs.listStatus(p))
@@ -171,6 +206,8 @@ class LayerStore:
         if layout:
             writer = writer.bucketBy(layout[1], *layout[0]).sortBy(*layout[0])
         writer.saveAsTable(f"{self.layer}.{table}")
+        if layout:
+            self._store_layout(table)
         remove_own_folder(self.spark, stage)
         self.spark.catalog.refreshTable(f"{self.layer}.{table}")
         return self.read(table)
@@ -184,8 +221,15 @@ class LayerStore:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-        """Append rows (bronze tables only grow)."""
+        """Append rows (bronze tables only grow).
+
+        A table loaded by streaming ingestion lists its files in a log that
+        other writers don't keep, so appending to one is refused.
+        """
         self.ensure_layer()
+        fs, log = _fs_path(self.spark, f"{self.table_path(table)}/_spark_metadata")
+        if fs.exists(log):
+            raise ValueError(f"{self.layer}.{table} is loaded by ingestion; deliver new rows as files")
         writer = df.write.mode("append").format(self.fmt).option("path", self.table_path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Texts whose new words are encoded together.
 TEXTS_EACH = 2000
 #: Printable letters whose lower case and composition don't depend on their neighbours.

@@ -25,6 +25,8 @@ WORD_ROWS, GRAM_ROWS = 1 << 15, 1 << 15
 GRAMS = (3, 4, 5)
 #: Windows that go through the network together.
 WINDOWS_EACH = 4096
+#: Words whose n-gram vectors are in memory together.
+WORDS_EACH = 20_000
 LEAST_TEXTS = 4
 
 #: Letters and digits of ASCII, and every byte of other characters.
@@ -74,17 +76,17 @@ def read_words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     letters[inner] = _LOWER[data[sources[inner]]] if len(data) else 0
     left = np.repeat(firsts + lengths, lengths) - np.arange(len(letters))
     codes, owners = [], []
-    own = np.repeat(np.arange(len(lengths)), lengths)
+    own = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     value = np.zeros(len(letters), np.uint64)
     for n in range(1, max(GRAMS) + 1):
         value = value[: len(letters) - n + 1] * _PRIME + letters[n - 1 :] + np.uint64(1)
         if n in GRAMS:
             whole = left[: len(value)] >= n
-            codes.append((mix(value[whole]) % np.uint64(GRAM_ROWS)).astype(np.int64))
+            codes.append((mix(value[whole]) % np.uint64(GRAM_ROWS)).astype(np.int32))
             owners.append(own[: len(value)][whole])
     # A word of one letter has one 3-gram; the blank has none and gets row 0, which stays zero.
-    owners = np.concatenate([[0], *owners])
-    codes = np.concatenate([[0], *codes])
+    blank = np.zeros(1, np.int32)
+    owners, codes = np.concatenate([blank, *owners]), np.concatenate([blank, *codes])
     order = np.argsort(owners, kind="stable")
     rows = np.concatenate([[0], 1 + (distinct % np.uint64(WORD_ROWS - 1)).astype(np.int64)])
     return Words(rows, codes[order], np.searchsorted(owners[order], np.arange(len(rows)))), numbers + 1, bounds
@@ -125,8 +127,13 @@ class Network:
         self.scale, self.shift = 1.0, 0.0
 
     def vectors(self, words: Words) -> np.ndarray:
-        sums = np.add.reduceat(self.weights["gram"][words.grams], words.firsts, axis=0)
-        return self.weights["word"][words.rows] + sums / words.counts[:, None]
+        vectors = self.weights["word"][words.rows]
+        ends = np.append(words.firsts, len(words.grams))
+        for k in range(0, len(vectors), WORDS_EACH):
+            low = ends[k : k + WORDS_EACH + 1]
+            grams = self.weights["gram"][words.grams[low[0] : low[-1]]]
+            vectors[k : k + WORDS_EACH] += np.add.reduceat(grams, low[:-1] - low[0], axis=0) / np.diff(low)[:, None]
+        return vectors
 
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
         w = self.weights["input"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,15 +48,19 @@ def dim_staffs(staffs: DataFrame) -> DataFrame:
     return staffs.select(*DIM_STAFFS_COLUMNS)
 
 
-def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame,
+               line_columns: Sequence[str] = (), products_repeat: bool = False) -> DataFrame:
     """One row per silver order line of a known order and a known product.
 
     Amounts use the line's own unit price, in exact decimals:
     ``gross_amount = list_price * quantity`` and
     ``net_amount = gross_amount * (1 - discount)``; a NULL input gives NULL.
-    ``products`` is only asked whether an id exists, so rows may repeat: raw
-    products serve as well as silver ones, and let Spark split the lines of a
-    best seller, which it can't do once a dedup has dealt the products.
+    ``products`` is only asked whether an id exists.  With ``products_repeat``
+    its ids may repeat, so that raw products serve: Spark can then split the
+    lines of a best seller, which it can't do once a dedup has dealt the
+    products.  Stored silver products have each id once; the join with them
+    leaves order lines bucketed like their orders where they are.
+    ``line_columns`` are further columns of the order lines to carry along.
     """
     order_cols = orders.select("order_id", "store_id", "customer_id", "staff_id", "order_date",
                                "required_date", "shipped_date",
@@ -63,11 +68,12 @@ def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -
     gross = F.col("list_price") * F.col("quantity")
     return (order_items
             .join(order_cols, "order_id")
-            .join(products.select("product_id"), "product_id", "left_semi")
+            .join(products.select("product_id"), "product_id",
+                  "left_semi" if products_repeat else "inner")
             .select("order_id", "product_id", "store_id", "customer_id", "staff_id", "quantity",
                     gross.alias("gross_amount"), "discount",
                     (gross * (F.lit(1) - F.col("discount"))).alias("net_amount"),
-                    "order_date", "required_date", "shipped_date", "status"))
+                    "order_date", "required_date", "shipped_date", "status", *line_columns))
 
 
 def fact_inventory(stocks: DataFrame, as_of: datetime | None = None) -> DataFrame:

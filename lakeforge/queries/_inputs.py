@@ -24,7 +24,7 @@ def silver(spark: SparkSession, folder: str, name: str, as_of: datetime | None =
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return star.fact_sales(silver(spark, folder, "order_items"), silver(spark, folder, "orders"),
-                           raw(spark, folder, "products"))
+                           raw(spark, folder, "products"), products_repeat=True)
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["brands", "categories", "stores", "staffs", "products", "customers",
-              "store_orders", "order_items", "stocks"]
+              "store_orders", "order_items", "stocks", "returns", "stock_counts"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

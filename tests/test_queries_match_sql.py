@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from lakeforge.queries import cleaning, gold, jobs, quality, reports
+from lakeforge.queries import cleaning, gold, insights, jobs, quality, reports
 from tests.oracle import assert_matches
 
 CASES = [
@@ -24,6 +24,10 @@ CASES = [
     (reports, "staff_hierarchy"), (reports, "staff_team_revenue"), (reports, "stock_cover_days"),
     (quality, "duplicate_report"), (quality, "referential_integrity_report"),
     (quality, "validate_quarantine"),
+    (insights, "store_sell_through"), (insights, "customer_churn"),
+    (insights, "net_revenue_after_returns"), (insights, "stock_history"),
+    (insights, "catalog_price_check"), (insights, "products_bought_together"),
+    (insights, "dim_customers_history"),
     (jobs, "path_table_io"), (jobs, "ingest_partitioned"),
 ]
 

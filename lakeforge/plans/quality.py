@@ -103,51 +103,51 @@ def referential_integrity_report(silver: Mapping[str, DataFrame],
 # ---------------------------------------------------------------------------
 # Rule checks
 
+Tables = Mapping[str, DataFrame]
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A named data rule on one table.  ``fails`` returns the table's rows
-    with a boolean column ``__fails`` (it may join other tables)."""
+    """A named data rule on one table, as two functions of the table's rows and all tables:
+    one keeps the rows that break the rule, the other the rows that meet it."""
     table: str
     name: str
-    fails: Callable[[DataFrame, Mapping[str, DataFrame]], DataFrame]
+    failing: Callable[[DataFrame, Tables], DataFrame]
+    passing: Callable[[DataFrame, Tables], DataFrame]
 
 
-def _predicate(pred: Callable[[], F.Column]):
-    def run(df: DataFrame, _tables: Mapping[str, DataFrame]) -> DataFrame:
-        return df.withColumn("__fails", F.coalesce(pred(), F.lit(False)))
-    return run
+def row_rule(table: str, name: str, breaks: Callable[[], F.Column]) -> Rule:
+    """A rule that a row's own values decide; a NULL condition is no failure."""
+    broken = lambda: F.coalesce(breaks(), F.lit(False))
+    return Rule(table, name, lambda df, _: df.where(broken()), lambda df, _: df.where(~broken()))
 
 
-def _absent_from(column: str, other: str, other_key: str, null_fails: bool):
-    def run(df: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        known = (tables[other].select(F.col(other_key).alias("__k")).distinct()
-                 .withColumn("__known", F.lit(True)))
-        joined = df.join(known, df[column] == known["__k"], "left").drop("__k")
-        missing = F.col("__known").isNull()
-        if not null_fails:
-            missing = missing & F.col(column).isNotNull()
-        return joined.withColumn("__fails", missing).drop("__known")
-    return run
+def reference_rule(table: str, name: str, column: str, other: str) -> Rule:
+    """A rule that ``column`` is a value of the same column of table ``other``; NULL fails.
+
+    Semi and anti joins need no distinct ids of the other table, so Spark can split the rows
+    of a value that very many rows refer to.
+    """
+    def joined(how: str) -> Callable[[DataFrame, Tables], DataFrame]:
+        return lambda df, tables: df.join(tables[other].select(column), column, how).select(df.columns)
+    return Rule(table, name, joined("left_anti"), joined("left_semi"))
 
 
 # An email with exactly one @ and text on both sides.
 VALID_EMAIL_PATTERN = r"^[^@]+@[^@]+$"
 
 DEFAULT_RULES = (
-    Rule("products", "missing_price", _predicate(lambda: F.col("list_price").isNull())),
-    Rule("customers", "bad_email", _predicate(
-        lambda: F.col("email").isNotNull() & ~F.col("email").rlike(VALID_EMAIL_PATTERN))),
-    Rule("store_orders", "bad_date", _predicate(
-        lambda: parse_order_day(F.col("order_date")).isNull())),
-    Rule("order_items", "unknown_order", _absent_from("order_id", "store_orders", "order_id",
-                                                      null_fails=True)),
-    Rule("order_items", "unknown_product", _absent_from("product_id", "products", "product_id",
-                                                        null_fails=True)),
-    Rule("order_items", "bad_line", _predicate(
-        lambda: F.col("quantity").isNull() | (F.col("quantity") < 1)
-        | F.col("list_price").isNull())),
-    Rule("stocks", "bad_quantity", _predicate(
-        lambda: F.col("quantity").isNull() | (F.col("quantity") < 0))),
+    row_rule("products", "missing_price", lambda: F.col("list_price").isNull()),
+    row_rule("customers", "bad_email",
+             lambda: F.col("email").isNotNull() & ~F.col("email").rlike(VALID_EMAIL_PATTERN)),
+    row_rule("store_orders", "bad_date", lambda: parse_order_day(F.col("order_date")).isNull()),
+    reference_rule("order_items", "unknown_order", "order_id", "store_orders"),
+    reference_rule("order_items", "unknown_product", "product_id", "products"),
+    row_rule("order_items", "bad_line",
+             lambda: F.col("quantity").isNull() | (F.col("quantity") < 1)
+             | F.col("list_price").isNull()),
+    row_rule("stocks", "bad_quantity",
+             lambda: F.col("quantity").isNull() | (F.col("quantity") < 0)),
 )
 
 
@@ -162,25 +162,14 @@ def validate(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DEFAULT_RU
              spark: SparkSession | None = None) -> Validation:
     """Check raw rows against the rules; a row counts once per rule it fails."""
     spark = spark or next(iter(tables.values())).sparkSession
-    quarantined, passing = [], {}
-    by_table: dict[str, list[Rule]] = {}
+    quarantined = [
+        rule.failing(tables[rule.table], tables)
+        .select(F.lit(rule.table).alias("table_name"), F.lit(rule.name).alias("rule"),
+                F.to_json(F.struct(*tables[rule.table].columns), WHOLE_ROW_JSON).alias("raw_row"))
+        for rule in rules]
+    passing: dict[str, DataFrame] = {}
     for rule in rules:
-        by_table.setdefault(rule.table, []).append(rule)
-    for table, table_rules in by_table.items():
-        df = tables[table]
-        cols = df.columns
-        flagged = df
-        flags = []
-        for i, rule in enumerate(table_rules):
-            flag = f"__fails_{i}"
-            flagged = rule.fails(flagged, tables).withColumnRenamed("__fails", flag)
-            flags.append(flag)
-            quarantined.append(
-                flagged.where(F.col(flag))
-                .select(F.lit(table).alias("table_name"), F.lit(rule.name).alias("rule"),
-                        F.to_json(F.struct(*[F.col(c) for c in cols]), WHOLE_ROW_JSON).alias("raw_row")))
-        ok = ~reduce(lambda a, b: a | b, [F.col(f) for f in flags])
-        passing[table] = flagged.where(ok).select(*cols)
+        passing[rule.table] = rule.passing(passing.get(rule.table, tables[rule.table]), tables)
     quarantine = _union_all(quarantined)
     listed = spark.createDataFrame([(r.table, r.name) for r in rules],
                                    "table_name string, rule string")

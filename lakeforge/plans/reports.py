@@ -173,18 +173,21 @@ def discount_summary(fact: DataFrame) -> DataFrame:
 
 
 def orphan_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Silver order lines the sales fact drops, with the reason."""
+    """Silver order lines the sales fact drops, with the reason.
+
+    ``products`` is only asked whether an id exists, so raw rows serve, and let Spark split the
+    lines of a best seller.
+    """
+    known = products.select("product_id")
     has_order = orders.select("order_id", F.lit(True).alias("has_order"))
-    has_product = products.select("product_id", F.lit(True).alias("has_product"))
-    flagged = (items.join(has_order, "order_id", "left")
-               .join(has_product, "product_id", "left"))
-    no_order = F.col("has_order").isNull()
-    no_product = F.col("has_product").isNull()
-    return (flagged.where(no_order | no_product)
-            .select("order_id", "product_id", "quantity", "list_price", "discount",
-                    F.when(no_order & no_product, "unknown_both")
-                     .when(no_order, "unknown_order").otherwise("unknown_product")
-                     .alias("reason")))
+    no_product = (items.join(known, "product_id", "left_anti").join(has_order, "order_id", "left")
+                  .withColumn("reason", F.when(F.col("has_order"), "unknown_product")
+                              .otherwise("unknown_both")))
+    no_order = (items.join(orders.select("order_id"), "order_id", "left_anti")
+                .join(known, "product_id", "left_semi")
+                .withColumn("reason", F.lit("unknown_order")))
+    columns = ["order_id", "product_id", "quantity", "list_price", "discount", "reason"]
+    return no_product.select(columns).unionByName(no_order.select(columns))
 
 
 def rfm_segments(metrics: DataFrame, as_of: date = date(2025, 1, 1)) -> DataFrame:

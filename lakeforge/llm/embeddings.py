@@ -1,13 +1,15 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by random hyperplanes.
 
-Each pass gives a vector one bit per random hyperplane, orders the vectors of a label by the
-concatenated bits and compares every vector with a bounded window of its neighbours. Pairs
-found in any pass are united; every pair inside a united group is then compared, in blocks,
-so that a group larger than the window still gets all of its links.
+Each pass puts the vectors of a label that lie on the same side of some random hyperplanes into
+one bucket, and compares all vectors of a bucket. The size of the largest label sets how many
+hyperplanes a pass has and how many passes keep the chance to miss a pair below a fixed bound,
+whatever the vectors are; where comparing all pairs costs less, that is done instead. Pairs found
+in any pass are united, and every pair inside a united group is then compared to count its links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,66 +22,89 @@ from pyspark.sql import functions as F
 from lakeforge.llm.groups import LocalLinks, block_pairs, connected_components
 from lakeforge.llm.scratch import Scratch
 
-PASSES, BITS, WINDOW = 8, 62, 128
-ROWS_PER_BLOCK = 256
-PREPARED = "vec_id long, label long, code binary, vector binary, keys array<long>"
+#: Highest chance to miss a pair whose cosine is the limit itself; closer pairs are missed less often.
+MISSED = 1e-6
+#: Rows of a bucket that are compared at a time, and of a group when its links are counted.
+ROWS_PER_CELL, ROWS_PER_BLOCK = 1000, 256
+PREPARED = "vec_id long, label long, code binary, vector binary"
+BUCKET = ["label", "size", "pass", "key"]
+
+
+def plan_search(rows: int, least: float) -> tuple[int, int]:
+    """Passes and hyperplanes a pass for labels of up to ``rows`` vectors, with the fewest copies of each vector."""
+    same_side = 1 - math.acos(max(-1.0, min(least, 1.0))) / math.pi
+
+    def passes(planes: int) -> float:
+        missed = 1 - same_side**planes
+        return 1 if missed <= MISSED else math.inf if missed == 1 else math.ceil(math.log(MISSED) / math.log(missed))
+
+    copies = lambda planes: passes(planes) * math.ceil(rows / 2**planes / ROWS_PER_CELL)
+    planes = min(range(max(rows, 1).bit_length()), key=copies)
+    return int(passes(planes)), planes
 
 
 def _prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unit vectors with a sort key for each pass; a null code marks what links with nothing."""
+    """Unit vectors; a null code marks what links with nothing."""
     for batch in batches:
-        out = {name: [] for name in ("code", "vector", "keys")}
-        planes: dict[int, np.ndarray] = {}
+        out = {name: [] for name in ("code", "vector")}
         for label, given in zip(batch["label"], batch["embedding"], strict=True):
             vector = None if given is None or pd.isna(label) else np.asarray(given, np.float64)
             usable = vector is not None and len(vector) and np.isfinite(vector).all() and vector.any()
             if usable:
                 vector = vector / np.abs(vector).max()
                 vector = vector / np.linalg.norm(vector) + 0.0
-                if len(vector) not in planes:
-                    planes[len(vector)] = np.random.default_rng(7).standard_normal((PASSES * BITS, len(vector)))
-                bits = (planes[len(vector)] @ vector > 0).reshape(PASSES, BITS)
-                keys = bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
             out["code"].append(xxhash.xxh3_128_digest(vector.tobytes()) if usable else None)
             out["vector"].append(vector.tobytes() if usable else None)
-            out["keys"].append(keys if usable else None)
         yield pd.DataFrame({"vec_id": batch["vec_id"], "label": batch["label"], **out})
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors as rows, padded with zeros to the longest."""
-    rows = [np.frombuffer(x, np.float64) for x in column.to_pylist()]
-    size = max(map(len, rows))
-    return np.stack([x if len(x) == size else np.pad(x, (0, size - len(x))) for x in rows])
+def _keys(passes: int, planes: int):
+    """Each vector's bucket in every pass."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        normals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            keys = []
+            for vector in map(np.frombuffer, batch["vector"]):
+                if len(vector) not in normals:
+                    normals[len(vector)] = np.random.default_rng(7).standard_normal((passes * planes, len(vector)))
+                sides = (normals[len(vector)] @ vector > 0).reshape(passes, planes)
+                keys.append(sides @ (1 << np.arange(planes, dtype=np.int64)))
+            yield batch.assign(keys=keys)
+    return run
 
 
-def _lengths(column: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, column.to_pylist()), np.int64, len(column))
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Vectors of equal length as rows."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+
+
+def _find_links(least: float):
+    """Links among the vectors of a cell."""
+    def run(cell: pa.Table) -> pa.Table:
+        vectors = _matrix(cell.column("vector"))
+        links = LocalLinks(cell.column("vec_id").to_numpy())
+        near = vectors @ vectors.T >= least
+        for i in np.flatnonzero(near.sum(1) > 1):
+            links.add(i, np.flatnonzero(near[i]))
+        return pa.table(dict(zip("ab", links.edges(), strict=True)))
+    return run
 
 
-def _windows(least: float):
-    """Links of each vector with the next ones in the order of its pass."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if tail is None else [tail, batch]).combine_chunks()
-            batch = table.to_batches()[0] if table.num_rows else batch
-            if not batch.num_rows:
-                continue
-            tail = batch.slice(max(0, batch.num_rows - WINDOW))
-            ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
-            kind = np.stack([batch.column("pass").to_numpy(), batch.column("label").to_numpy(), _lengths(batch.column("vector"))])
-            links = LocalLinks(ids)
-            for start in range(0, len(ids), WINDOW):
-                stop = min(start + WINDOW, len(ids))
-                upto = min(stop + WINDOW, len(ids))
-                near = vectors[start:stop] @ vectors[start:upto].T >= least
-                near &= (kind[:, start:stop, None] == kind[:, None, start:upto]).all(0)
-                for i in np.flatnonzero(near.sum(1) > 1):
-                    others = np.flatnonzero(near[i]) + start
-                    links.add(start + i, others[others > start + i])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in links.edges()], ["a", "b"])
-    return run
+def _linked_pairs(firsts: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Edges (a, b) that unite the vectors of equal label and length that link with one another.
+
+    A bucket too large for one comparison is dealt into parts, of which every two meet in a cell.
+    """
+    largest = firsts.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    keyed = scratch.keep(firsts.select("vec_id", "label", "vector").mapInPandas(
+        _keys(*plan_search(largest, least)), "vec_id long, label long, vector binary, keys array<long>"))
+    placed = keyed.select("vec_id", "vector", "label", F.length("vector").alias("size"), F.posexplode("keys").alias("pass", "key"))
+    split = scratch.keep(placed.groupBy(BUCKET).agg(F.ceil(F.count("*") / ROWS_PER_CELL).alias("parts")).where("parts > 1"))
+    part, other = F.pmod(F.xxhash64("vec_id"), "parts"), F.col("other")
+    cells = (placed.join(split, BUCKET, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .withColumn("one", F.least(part, other)).withColumn("two", F.greatest(part, other)))
+    return cells.select("vec_id", "vector", *BUCKET, "one", "two").groupBy(*BUCKET, "one", "two").applyInArrow(_find_links(least), "a long, b long")
 
 
 def _count_links(least: float):
@@ -91,11 +116,7 @@ def _count_links(least: float):
                 left = batch.column(0)[row].values
                 alone = not batch.column(1).is_valid()[row].as_py()
                 right = left if alone else batch.column(1)[row].values
-                one, two = _matrix(left.field("vector")), _matrix(right.field("vector"))
-                if one.shape[1] != two.shape[1]:
-                    continue
-                near = one @ two.T >= least
-                near &= _lengths(left.field("vector"))[:, None] == _lengths(right.field("vector"))
+                near = _matrix(left.field("vector")) @ _matrix(right.field("vector")).T >= least
                 if alone:
                     np.fill_diagonal(near, False)
                 else:
@@ -125,10 +146,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     classes = usable.groupBy("label", "code").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
     firsts = scratch.keep(prepared.join(classes.select(F.col("class_id").alias("vec_id"), "copies"), "vec_id"))
 
-    ordered = (firsts.select("vec_id", "label", "vector", F.posexplode("keys").alias("pass", "key"))
-               .repartitionByRange("pass", "label", "key", "vec_id")
-               .sortWithinPartitions("pass", "label", "key", "vec_id"))
-    groups = scratch.keep(connected_components(ordered.mapInArrow(_windows(least), "a long, b long"), scratch))
+    groups = scratch.keep(connected_components(_linked_pairs(firsts, least, scratch), scratch))
 
     members = (firsts.select("vec_id", "vector", "copies")
                .join(groups.select(F.col("id").alias("vec_id"), "component"), "vec_id"))

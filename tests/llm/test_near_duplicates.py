@@ -3,6 +3,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeforge.llm.embeddings import near_duplicate_vectors
@@ -70,5 +71,18 @@ def test_vectors_match_all_pairs(spark):
     assert {i: x["n_links"] for i, x in found.items()} == counts
 
 
+def test_no_pair_is_lost_in_a_large_label(spark):
+    r = np.random.default_rng(5)
+    first = r.standard_normal((15_000, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = r.standard_normal(first.shape)
+    aside -= (aside * first).sum(1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    second = 0.935 * first + math.sqrt(1 - 0.935**2) * aside
+    rows = pa.table({"vec_id": np.arange(30_000), "embedding": [*first, *second], "label": np.ones(30_000, int)})
+    found = near_duplicate_vectors(spark.createDataFrame(rows))
+    assert found.where("n_links = 1 and component_id = vec_id % 15000").count() == 30_000
+
+
 def test_vectors_of_an_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []

@@ -1,13 +1,13 @@
 """Training sequences packed from documents by hierarchical best fit.
 
-Each partition packs its own pieces by best fit and sends its nearly full bins on as
+The token ids of every piece are stored first; packing moves only their lengths, and the finished
+places are joined with the ids. Each partition packs its own pieces by best fit and sends its nearly full bins on as
 sequences. The bins that still have room become items of the next round, where the bins of
 several partitions are packed together, and so on up a tree.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +24,13 @@ SLACK = 0.01
 #: Partitions whose open bins meet in the next round, and open bins that one task may get.
 FAN_IN, MOST_BINS = 16, 500_000
 
-PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                   ("length", pa.int64()), ("ids_crc32", pa.int64()), ("offset", pa.int64())])
+#: Documents whose ids are held at a time.
+DOCS_EACH = 1000
+
+PIECE = pa.struct([("piece_id", pa.int64()), ("length", pa.int64()), ("offset", pa.int64())])
 BIN = pa.schema([("origin", pa.int64()), ("used", pa.int64()), ("pieces", pa.list_(PIECE))])
-BIN_COLUMNS = "origin long, used long, pieces array<struct<doc_id: long, piece: int, start: long, length: long, ids_crc32: long, offset: long>>"
+BIN_COLUMNS = "origin long, used long, pieces array<struct<piece_id: long, length: long, offset: long>>"
+CUT = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
 def best_fit(sizes: np.ndarray, room: int) -> np.ndarray:
@@ -71,11 +74,11 @@ def _pack(pieces: pa.ListArray, sizes: np.ndarray, room: int, origin: int) -> pa
                                       schema=BIN)
 
 
-def cut(ids: bytes, room: int) -> Iterator[tuple[int, int, int, int]]:
-    """Number, start, length and CRC-32 of each piece of a document's ids."""
+def cut(ids: bytes, room: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Number, start, length and ids of each piece of a document's ids."""
     for piece, start in enumerate(range(0, len(ids), 4 * room)):
         part = ids[start : start + 4 * room]
-        yield piece, start // 4, len(part) // 4, zlib.crc32(part)
+        yield piece, start // 4, len(part) // 4, part
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_id: int = 0) -> DataFrame:
@@ -84,8 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty. A document is its tokens and
     ``end_id``; only one longer than ``room`` is cut, into pieces of ``room`` and a rest.
     Returns per piece: doc_id, piece (from 0), start (its document's tokens before it), length,
-    ids_crc32 (of the ids as little-endian unsigned 32-bit integers), sequence_id and offset
-    (its place in the sequence, without gaps from 0). Rows with equal doc_id stay apart.
+    ids (little-endian unsigned 32-bit integers), sequence_id and offset (its place in the
+    sequence, without gaps from 0). A sequence is the ids of its pieces in the order of offset. Rows with equal doc_id stay apart.
 
     After a round, no two bins of one group fit into one sequence, so a further round saves at
     most one sequence a group; rounds end when one group is left, or when the open bins of two
@@ -96,16 +99,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
     shared = share_definition(spark, tokenizer_path)
     end = end_id.to_bytes(4, "little")
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: list[list[int]] = [[] for _ in PIECE]
-        for batch in batches:
+    def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(k, DOCS_EACH) for whole in batches for k in range(0, whole.num_rows, DOCS_EACH)):
+            columns: list[list] = [[] for _ in CUT]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(shared.value).encode(text_column(batch.column(1))), strict=True):
                 for found in cut(ids + end, room):
-                    for column, value in zip(columns, (doc_id, *found, 0), strict=True):
+                    for column, value in zip(columns, (doc_id, *found), strict=True):
                         column.append(value)
-        pieces = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECE, strict=True)], fields=list(PIECE))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CUT, strict=True)], schema=CUT)
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.int64)
+        found = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+        piece_ids, lengths = (np.concatenate([none, *(x[k] for x in found)]) for k in (0, 1))
+        pieces = pa.StructArray.from_arrays([pa.array(x) for x in (piece_ids, lengths, np.zeros_like(lengths))], fields=list(PIECE))
         alone = pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1, dtype=np.int32)), pieces)
-        yield _pack(alone, np.array(columns[3], np.int64), room, TaskContext.get().partitionId())
+        yield _pack(alone, lengths, room, TaskContext.get().partitionId())
 
     def pack_bins(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -116,7 +125,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         return pa.Table.from_batches([_pack(lists, order.column("used").to_numpy(), room, order.column("group")[0].as_py())])
 
-    bins = scratch.keep(docs.select("doc_id", "text").mapInArrow(pack_partition, BIN_COLUMNS))
+    pieces = scratch.keep(docs.select("doc_id", "text")
+                          .mapInArrow(cut_documents, "doc_id long, piece int, start long, length long, ids binary")
+                          .withColumn("piece_id", F.monotonically_increasing_id()))
+    bins = scratch.keep(pieces.select("piece_id", "length").mapInArrow(pack_partition, BIN_COLUMNS))
     full = F.col("used") >= room * (1 - SLACK)
     finished = bins.where(full)
     waiting = bins.where(~full)
@@ -129,6 +141,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
                               .groupBy("group").applyInArrow(pack_bins, BIN_COLUMNS))
         finished = finished.unionAll(merged.where(full))
         waiting = merged.where(~full)
-    placed = finished.unionAll(waiting).withColumn("sequence_id", F.monotonically_increasing_id())
-    return (placed.select("sequence_id", F.explode("pieces").alias("p"))
-            .select("p.doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset"))
+    sequences = finished.unionAll(waiting).withColumn("sequence_id", F.monotonically_increasing_id())
+    places = scratch.keep(sequences.select("sequence_id", F.explode("pieces").alias("p")).select("p.piece_id", "sequence_id", "p.offset"))
+    return pieces.join(places, "piece_id").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

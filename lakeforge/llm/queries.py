@@ -48,8 +48,9 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of at most 2048 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), _tokenizer(), room=2048, end_id=0)
+    """All documents packed into training sequences of at most 2048 tokens, with a digest of each piece's ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer(), room=2048, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

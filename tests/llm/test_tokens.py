@@ -1,5 +1,4 @@
 import collections
-import zlib
 
 import numpy as np
 import pytest
@@ -50,7 +49,7 @@ def test_packing_keeps_every_token_once(make_docs, tokenizer_path, library):
         ids = np.array([*library.encode(TEXTS[doc_id % len(TEXTS)] or "", add_special_tokens=False).ids, 0], "<u4")
         found.sort(key=lambda r: r["piece"])
         assert [r["start"] for r in found] == list(range(0, len(ids), room))
-        assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) for r in found)
+        assert all(r["ids"] == ids[r["start"] : r["start"] + r["length"]].tobytes() for r in found)
         assert sum(r["length"] for r in found) == len(ids)
     assert len(pieces) == 20 * len(TEXTS)
     for found in sequences.values():

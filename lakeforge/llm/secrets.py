@@ -1,9 +1,10 @@
 """Secrets in text: pattern rules, and a character convolutional network for what they miss.
 
-The rules find assigned passwords, access keys and long hexadecimal strings. Every other
-string that mixes letters and digits is a candidate, which the network scores with its
-surrounding characters. It learns from the rules' findings and from other candidates of the
-same texts, and its threshold is the highest that still keeps a set share of known findings.
+The rules find assigned passwords, access keys and long hexadecimal strings. Every other string
+that mixes letters and digits, and whatever follows a word like "password", is a candidate, which
+the network scores with its surrounding characters. It learns from the rules' findings and from
+examples made of the texts' own words; candidates that no rule explains teach it nothing, for they
+may be secrets. Its threshold keeps at least a set share of known secrets.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,10 @@ KINDS = ("assign", "access", "hex", "model")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings of 14 characters or more with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{14,}")
+#: Strings of 6 characters or more with a digit and a letter.
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{6,}={0,2}")
+#: What follows a word that announces a secret.
+ANNOUNCED = re.compile(r"""(?:pass|pwd|secret|token|key|auth|bearer|credential|login)[a-z_-]*["']?(?:\s*(?:[:=]+|\bis\b)\s*|\s+)["']?(?:(?:bearer|basic|token)\s+)?([^\s"'<>,;]{5,}[^\s"'<>,;.:!?)])""", re.IGNORECASE)
 
 BEFORE, INSIDE, AFTER = 20, 40, 8
 WIDTH, FILTERS, VECTOR = 5, 24, 8
@@ -40,21 +44,52 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Strings that might be secrets and don't touch a known finding."""
-    return [m.span() for m in CANDIDATE.finditer(text) if not any(m.start() < end and start < m.end() for start, _, end in known)]
+    """Strings that might be secrets and don't touch a known finding; those that overlap are one."""
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted([m.span() for m in MIXED.finditer(text)] + [m.span(1) for m in ANNOUNCED.finditer(text)]):
+        if spans and start < spans[-1][1]:
+            start, end = spans[-1][0], max(end, spans.pop()[1])
+        spans.append((start, end))
+    return [(a, b) for a, b in spans if not any(a < end and start < b for start, _, end in known)]
 
 
-def views(text: str, start: int, end: int) -> Iterator[str]:
+#: Characters of the candidate itself have codes of their own.
+_MARKED = bytes(b | 128 for b in range(256))
+
+
+def views(text: str, start: int, end: int) -> Iterator[bytes]:
     """The whole candidate in pieces, each with the characters around it."""
+    plain = lambda part: part.encode("ascii", "replace")
     for at in range(start, end, INSIDE):
         upto = min(at + INSIDE, end)
-        piece = text[max(0, at - BEFORE) : at].rjust(BEFORE, "\0") + text[at:upto]
-        yield (piece + text[upto : upto + AFTER]).ljust(BEFORE + INSIDE + AFTER, "\0")
-
-
-def _codes(pieces: list[str]) -> np.ndarray:
-    """Characters as numbers; all beyond ASCII are one."""
-    return np.minimum(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32), 127).reshape(len(pieces), -1)
+        piece = plain(text[max(0, at - BEFORE) : at]).rjust(BEFORE, b"\0") + plain(text[at:upto]).translate(_MARKED)
+        yield (piece + plain(text[upto : upto + AFTER])).ljust(BEFORE + INSIDE + AFTER, b"\0")
+
+
+def _codes(pieces: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
+
+
+def made_examples(words: list[str], random: np.random.Generator) -> Iterator[tuple[bytes, int]]:
+    """Views of secrets (1) and of harmless strings (0), made up from ordinary words."""
+    pick = lambda options: options[random.integers(len(options))]
+    letters = lambda alphabet, least, most: "".join(pick(alphabet) for _ in range(random.integers(least, most)))
+    digits, small = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    number = lambda most: letters(digits, 1, most)
+    word = lambda: pick(words)
+    key = lambda: pick([str.lower, str.title, str.upper])(pick(
+        ["password", "passphrase", "passcode", "pwd", "pass", "secret", "token", "api key", "access_key", "auth", "bearer", "credentials", "login"]))
+    mixed = lambda: pick([lambda: word() + number(5), lambda: word() + number(4) + word(), lambda: letters(small + digits, 6, 16) + number(3)])()
+    noise = lambda: letters(small + small.upper() + pick(["", digits, digits + "+/_-"]), 16, 40)
+    reference = lambda: pick([lambda: f"{pick(small).upper()}{number(4)}-{number(5)}-{number(7)}", lambda: f"{word()}-{number(5)}",
+                              lambda: word() + number(5), lambda: number(5) + pick(["th", "kg", "km", "px", "mm"]), lambda: f"{word()}_{word()}{number(3)}"])()
+    for before, inside, label in (
+        (key() + pick(["=", ": ", " = ", ":", " is ", " "]), mixed(), 1), (key() + pick(["=", ": ", " is ", " "]), noise(), 1),
+        (key() + pick(["=", ": "]), word() + word(), 1), ("", noise() + number(4), 1),
+        (key() + pick([" ", " is ", " "]), word(), 0), ("", word(), 0), ("", reference(), 0), ("", reference(), 0),
+    ):
+        before = f"{word()} {word()} {word()} {before}"
+        yield next(views(f"{before}{inside}{pick([' ', '. ', ', '])}{word()} {word()}", len(before), len(before) + len(inside))), label
 
 
 @dataclass
@@ -89,35 +124,36 @@ class CharacterNetwork:
         return {"letters": letters, "filters": np.einsum("nfi,nf->if", seen, d_high), "bias": d_high.sum(0),
                 "out": highest.T @ d, "out_bias": np.array([d.sum()])}
 
-    def chances(self, pieces: list[str]) -> np.ndarray:
+    def logits(self, codes: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(self.forward(codes[k : k + 2000])[0] for k in range(0, len(codes), 2000))])
+
+    def chances(self, pieces: list[bytes]) -> np.ndarray:
         """Calibrated probability of each view to be of a secret."""
-        parts = [self.forward(_codes(pieces[k : k + 2000]))[0] for k in range(0, len(pieces), 2000)]
-        return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate([np.zeros(0), *parts]) + self.shift, -30, 30)))
+        logits = self.logits(_codes(pieces)) if pieces else np.zeros(0)
+        return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -30, 30)))
 
 
-def fit(texts: list[str], recall: float = 0.98, steps: int = 400, batch: int = 128) -> CharacterNetwork:
-    """Train on the findings of the rules in ``texts`` against their other candidates.
+def fit(texts: list[str], recall: float = 0.98, steps: int = 800, batch: int = 128) -> CharacterNetwork:
+    """Train on the findings of the rules in ``texts``, their ordinary words, and examples made of these.
 
     A quarter of the examples calibrates the scores and sets the threshold: the highest that
-    keeps ``recall`` of the findings, and no less than 0.5. Without both kinds of examples, the
-    threshold is above 1 and the network finds nothing.
+    keeps ``recall`` of the known secrets, and no more than 0.5. Without both kinds of examples,
+    the threshold is above 1 and the network finds nothing.
     """
+    random = np.random.default_rng(11)
     pieces, labels = [], []
     for text in texts:
-        known = rule_spans(text)
-        for start, _, end in known:
-            pieces.append(next(views(text, start, end)))
+        for start, kind, end in rule_spans(text):
+            value = ASSIGN.match(text, start).start(2) if KINDS[kind] == "assign" else start
+            pieces.append(next(views(text, value, end)))
             labels.append(1)
-        for start, end in candidates(text, known):
-            pieces += views(text, start, end)
-            labels += [0] * (len(pieces) - len(labels))
-        # Ordinary words, so that the network also knows what surrounds findings.
-        for word in list(re.finditer(r"[^\W\d_]{6,}", text))[:4]:
-            pieces.append(next(views(text, *word.span())))
-            labels.append(0)
-    random = np.random.default_rng(11)
+        words = [m for m in islice(re.finditer(r"(?<!\S)[^\W\d_]{3,12}(?=[\s.,])", text), 200)]
+        if words:
+            for piece, label in made_examples([m[0] for m in words], random):
+                pieces.append(piece)
+                labels.append(label)
     normal = lambda *shape, scale: random.standard_normal(shape) * scale
-    network = CharacterNetwork({"letters": normal(128, VECTOR, scale=0.5), "filters": normal(VECTOR * WIDTH, FILTERS, scale=0.2),
+    network = CharacterNetwork({"letters": normal(256, VECTOR, scale=0.5), "filters": normal(VECTOR * WIDTH, FILTERS, scale=0.2),
                                 "bias": np.zeros(FILTERS), "out": normal(FILTERS, scale=0.2), "out_bias": np.zeros(1)})
     labels = np.array(labels, float)
     order = random.permutation(len(labels))
@@ -134,7 +170,7 @@ def fit(texts: list[str], recall: float = 0.98, steps: int = 400, batch: int = 1
             mean[name] += 0.1 * (g - mean[name])
             spread[name] += 0.01 * (g * g - spread[name])
             network.weights[name] -= 0.01 * mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
-    logits, truth = network.forward(codes[checks])[0], labels[checks]
+    logits, truth = network.logits(codes[checks]), labels[checks]
     curve = np.array([1.0, 0.0])
     design = np.stack([logits, np.ones_like(logits)], axis=1)
     for _ in range(100):
@@ -143,17 +179,31 @@ def fit(texts: list[str], recall: float = 0.98, steps: int = 400, batch: int = 1
         curve += 0.5 * np.clip(np.linalg.solve(slope, design.T @ (truth - p) - 0.1 * (curve - [1, 0])), -1, 1)
     network.scale, network.shift = float(curve[0]), float(curve[1])
     found = np.sort(network.chances([pieces[k] for k in checks[truth == 1]]))
-    network.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+    network.threshold = min(0.5, float(found[int((1 - recall) * len(found))]))
     return network
 
 
 def train(docs: DataFrame, most_texts: int = 4000) -> CharacterNetwork:
-    """Fit a network on up to ``most_texts`` texts with findings or candidates, in the order of a hash of doc_id."""
-    likely = F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|[A-Za-z0-9+/_=-]*[0-9][A-Za-z0-9+/_=-]{13}")
-    rows = docs.select("doc_id", "text").where(likely).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts).collect()
+    """Fit a network on up to ``most_texts`` texts, those with likely findings first, in the order of a hash of doc_id."""
+    likely = F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
+    rows = docs.select("doc_id", "text").where("text is not null").orderBy(likely.desc(), F.xxhash64("doc_id"), "doc_id").limit(most_texts).collect()
     return fit([r["text"] for r in rows])
 
 
+def _spans(texts: list[str | None], network: CharacterNetwork) -> list[list[tuple[int, int, int]]]:
+    """Start, kind and end of each finding of the rules and of the network in each text, in order."""
+    found, pieces, owners = [], [], []
+    for row, text in enumerate(texts):
+        found.append(rule_spans(text or ""))
+        for start, end in candidates(text or "", found[-1]):
+            for piece in views(text, start, end):
+                pieces.append(piece)
+                owners.append((row, start, end))
+    for row, start, end in dict.fromkeys(o for o, p in zip(owners, network.chances(pieces), strict=True) if p >= network.threshold):
+        found[row].append((start, 3, end))
+    return [sorted(x) for x in found]
+
+
 def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
     """doc_id and spans (kind, start, end) of the secrets in each text.
 
@@ -166,16 +216,8 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
-            found, pieces, owners = [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                found.append(rule_spans(text or ""))
-                for start, end in candidates(text or "", found[-1]):
-                    for piece in views(text, start, end):
-                        pieces.append(piece)
-                        owners.append((row, start, end))
-            for row, start, end in dict.fromkeys(o for o, p in zip(owners, shared.value.chances(pieces), strict=True) if p >= shared.value.threshold):
-                found[row].append((start, 3, end))
-            spans = [[{"kind": KINDS[k], "start": start, "end": end} for start, k, end in sorted(x)] for x in found]
+            spans = [[{"kind": KINDS[k], "start": start, "end": end} for start, k, end in x]
+                     for x in _spans(batch.column(1).to_pylist(), shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, spans {SPANS}")
@@ -188,11 +230,9 @@ def redact(docs: DataFrame, network: CharacterNetwork, mark: str = "[SECRET]") -
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
-    def clean(text: str) -> str:
-        known = rule_spans(text)
-        model = [(a, 3, b) for a, b in candidates(text, known) if shared.value.chances(list(views(text, a, b))).max() >= shared.value.threshold]
+    def clean(text: str, spans: list[tuple[int, int, int]]) -> str:
         parts, at = [], 0
-        for start, _, end in sorted(known + model):
+        for start, _, end in spans:
             if start >= at:
                 parts += [text[at:start], mark]
             at = max(at, end)
@@ -202,7 +242,8 @@ def redact(docs: DataFrame, network: CharacterNetwork, mark: str = "[SECRET]") -
         for whole in batches:
             place = whole.schema.get_field_index("text")
             for batch in text_slices(whole, place):
-                texts = [None if x is None else clean(x) for x in batch.column(place).to_pylist()]
+                given = batch.column(place).to_pylist()
+                texts = [None if x is None else clean(x, spans) for x, spans in zip(given, _spans(given, shared.value), strict=True)]
                 columns = list(batch.columns)
                 columns[place] = pa.array(texts, pa.string())
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names)

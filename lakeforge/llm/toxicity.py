@@ -300,6 +300,13 @@ def _calibrate(network: Network, words: Words, picked: np.ndarray, owners: np.nd
     network.shift = float(curve[1]) - network.scale * middle
 
 
+def choose_labels(labels: DataFrame, most_each: int) -> DataFrame:
+    """doc_id and toxic of the first ``most_each`` rows of either label; each partition sends on no more than these."""
+    clean, toxic = (labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_each)
+                    for k in (0, 1))
+    return clean.unionAll(toxic)
+
+
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most_each: int = 1500) -> Network:
     """Fit a network on at most ``most_each`` texts of either label.
 
@@ -308,8 +315,7 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column, most_each: int
     on doc_id, holds for. Without texts of both labels, the network scores every text 0.
     """
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(F.col("toxic").isin(0, 1) & learn_from).select("doc_id", "toxic")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_each))
+    chosen = choose_labels(labels.where(learn_from), most_each).withColumn("place", F.row_number().over(order))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("place", "toxic").select("text", "toxic").collect()
     if len({r["toxic"] for r in rows}) < 2:
         network = Network()

@@ -17,7 +17,7 @@ from lakeforge.llm.packing import pack_documents
 from lakeforge.llm.scratch import Scratch
 
 #: Documents from this score on are left out as toxic.
-TOXIC = 0.5
+TOXIC = 0.3
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

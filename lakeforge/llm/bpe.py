@@ -7,7 +7,6 @@ it still has, and the pairs that a merge makes join the lists of their own, high
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import re
@@ -18,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts afresh.
@@ -64,10 +65,9 @@ class PairIndexEncoder:
         keys = np.array([a << 20 | b for a, b, _ in self._merges], np.int64)
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
-        #: Ids of words, and ids and decoded text of chunks. Plain bytes and strings keep the garbage collector away.
+        #: Ids of words and of chunks. Plain bytes and strings keep the garbage collector away.
         self._words: dict[bytes, bytes] = {}
         self._ids: dict[bytes, bytes] = {}
-        self._decoded: dict[bytes, str] = {}
 
     def _ranks_of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the pairs can be merged, and the ranks of those."""
@@ -153,10 +153,10 @@ class PairIndexEncoder:
                           for x, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
         return found
 
-    def _learn(self, chunks: set[bytes], decode: bool) -> None:
+    def _learn(self, chunks: set[bytes]) -> None:
         """Encode chunks that haven't been seen yet."""
         if len(self._ids) > REMEMBERED:
-            for known in (self._words, self._ids, self._decoded):
+            for known in (self._words, self._ids):
                 known.clear()
         new = list(chunks.difference(self._ids))
         if not new:
@@ -173,34 +173,21 @@ class PairIndexEncoder:
         ids = [self._words[w] if type(w) is bytes else
                b"".join([self._words[x] if type(x) is bytes else x.to_bytes(4, "little") for x in w]) for w in split]
         self._ids.update(zip(new, ids, strict=True))
-        if decode:
-            names = [self.names[i] for i in np.frombuffer(b"".join(ids), "<u4").tolist()]
-            at = 0
-            for chunk, given in zip(new, ids, strict=True):
-                upto = at + len(given) // 4
-                self._decoded[chunk] = " ".join(names[at:upto])
-                at = upto
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        for split in self._chunked(texts, decode=False):
+        for split in self._chunked(texts):
             for chunks in split:
                 yield b"".join(map(self._ids.__getitem__, chunks))
 
-    def encode_and_decode(self, texts: list[bytes]) -> Iterator[tuple[bytes, str]]:
-        """Ids and decoded text of each text.
+    def decode(self, ids: bytes) -> str:
+        """The tokens' names joined by blanks, as for a tokenizer file without a decoder."""
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-        Decoding joins the tokens' names by blanks, as for a tokenizer file without a decoder.
-        """
-        for split in self._chunked(texts, decode=True):
-            for chunks in split:
-                yield (b"".join(map(self._ids.__getitem__, chunks)),
-                       " ".join(filter(None, map(self._decoded.__getitem__, chunks))))
-
-    def _chunked(self, texts: list[bytes], decode: bool) -> Iterator[list[list[bytes]]]:
+    def _chunked(self, texts: list[bytes]) -> Iterator[list[list[bytes]]]:
         for start in range(0, len(texts), TEXTS_EACH):
             split = [text.split() for text in texts[start : start + TEXTS_EACH]]
-            self._learn(set().union(*split), decode)
+            self._learn(set().union(*split))
             yield split
 
 
@@ -221,40 +208,37 @@ def text_column(column: pa.Array) -> list[bytes]:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode each text and decode it again.
+    """Token ids of each text.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text is empty and has no tokens. Returns
-    doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and decoded.
+    doc_id, n_tokens and ids (little-endian unsigned 32-bit integers).
     """
     shared = share_definition(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                found = list(encoder(shared.value).encode_and_decode(text_column(part.column(1))))
-                ids = [x[0] for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array([x[1] for x in found], pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+        for part in (batch.slice(k, 1000) for batch in batches for k in range(0, batch.num_rows, 1000)):
+            ids = list(encoder(shared.value).encode(text_column(part.column(1))))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                                             ["doc_id", "n_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
-def encode_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """SHA-256 of the ids and of the decoded text of each document, for comparing encoders."""
-    shared = share_definition(docs.sparkSession, tokenizer_path)
+def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encoded`` with the text of its column ids, as ``encode_documents`` returns it, in a column decoded."""
+    shared = share_definition(encoded.sparkSession, tokenizer_path)
+    place = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, ids, decoded = [], [], []
-            for given, text in encoder(shared.value).encode_and_decode(text_column(batch.column(1))):
-                counts.append(len(given) // 4)
-                ids.append(hashlib.sha256(given).hexdigest())
-                decoded.append(hashlib.sha256(text.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
-                                              pa.array(decoded, pa.string())],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        for part in (batch.slice(k, 1000) for batch in batches for k in range(0, batch.num_rows, 1000)):
+            texts = [None if x is None else encoder(shared.value).decode(x) for x in part.column(place).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
+
+
+def encode_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """SHA-256 of the ids and of the text decoded from them for each document, for comparing encoders."""
+    decoded = decode_documents(encode_documents(docs, tokenizer_path), tokenizer_path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

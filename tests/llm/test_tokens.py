@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeforge.llm.bpe import encode_digests, encode_documents, encoder
+from lakeforge.llm.bpe import decode_documents, encode_digests, encode_documents, encoder
 from lakeforge.llm.packing import best_fit, pack_documents
 
 TEXTS = [None, "", " ", "Hello world, hello!", "don't I'LL", "ab<|endoftext|>cd <|startoftext|>", "ΑΣ ΟΔΟΣ İstanbul",
@@ -19,7 +19,7 @@ def library(tokenizer_path):
 
 
 def test_encoding_and_decoding_match_the_library(make_docs, tokenizer_path, library):
-    for row in encode_documents(make_docs(TEXTS), tokenizer_path).collect():
+    for row in decode_documents(encode_documents(make_docs(TEXTS), tokenizer_path), tokenizer_path).collect():
         ids = library.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids and row["n_tokens"] == len(ids)
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm import language, secrets, toxicity
 from lakeforge.llm.bpe import encode_digests
+from lakeforge.llm.byte_bpe import decode_ids, encode_texts
 from lakeforge.llm.embeddings import near_duplicate_vectors
 from lakeforge.llm.fingerprint import edited_fingerprints
 from lakeforge.llm.minhash import near_duplicates
 from lakeforge.llm.ngram import train_and_score
 from lakeforge.llm.packing import pack_documents
+from lakeforge.llm.resampling import resample
 from lakeforge.llm.scratch import Scratch
 from lakeforge.llm.warc import read_archives, write_archives
 from lakeforge.session import run_instant
@@ -47,6 +49,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_digests(_table(spark, folder, "documents"), _tokenizer())
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the byte-level token ids and of the decoded bytes of every document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with the weight and score of all."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, seed=2024,
+                    least_words=20, buckets=10_000)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens, with a digest of each piece's ids."""
     packed = pack_documents(_table(spark, folder, "documents"), _tokenizer(), room=2048, end_id=0)

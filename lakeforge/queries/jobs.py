@@ -44,8 +44,8 @@ def path_table_io(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark)
     target = f"{root}/customers"
     rows = raw(spark, folder, "customers")
-    write_path(rows, target, f"{root}/_staging")
-    write_path(rows, target, f"{root}/_staging", allow_schema_change=False)
+    write_path(rows, target)
+    write_path(rows, target, allow_schema_change=False)
     return read_path(spark, target)
 
 

@@ -1,51 +1,39 @@
 """Layered tables (bronze, silver, gold) stored as Parquet.
 
-A layer is a database in the session catalog whose tables live under one
-folder, ``<root>/<layer>/<table>``, so they can be re-registered from storage
-by a later session.  Parquet has no transaction log, so a table is replaced
-by a staged write: the new contents are first written completely to a
-staging folder (a failure there leaves the table as it was), then the table
-is overwritten from that copy, which is removed only afterwards.  This is a
-single-writer protocol, not an atomic commit.
+A layer is a database in the session catalog whose tables live under one folder,
+``<root>/<layer>/<table>``, so they can be registered again from storage by a later session. A
+write puts its files into a new folder, and only when they are complete does the table point to
+them (see :mod:`lakeforge.sources.versions`): a write that fails leaves the old rows in place.
+Tables laid out by a column can have single partitions replaced; the files of the others stay.
+This is a single-writer protocol, not a transaction log.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
+from lakeforge.sources.versions import (Contents, Layout, contents, file_system, new_folder, partition_value, publish,
+                                        remove_unused)
 
-class SchemaChangeError(ValueError):
-    """An overwrite would change a table's schema without permission."""
+#: Partition column of tables laid out by ranges of a key; readers don't see it.
+SLICE = "key_slice"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+class SchemaChangeError(ValueError):
+    """An overwrite would change a table's schema without permission."""
 
 
 def path_has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one file or folder.
+    """True when ``path`` holds a table: finished writes, or files of another writer.
     Storage errors propagate; they are never taken to mean 'missing'."""
-    fs, p = _fs_path(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return False
-    return len(fs.listStatus(p)) > 0
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the current run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return contents(spark, path) is not None or any(not s.getPath().getName().startswith("_v") for s in fs.listStatus(p))
 
 
 def _shape(schema: StructType) -> dict[str, str]:
@@ -64,28 +52,24 @@ def check_schema(current: StructType, new: StructType, where: str) -> None:
             f"retyped {changed}); pass allow_schema_change=True to accept")
 
 
-def write_path(df: DataFrame, path: str, staging_root: str, partition_by: list[str] | None = None,
+def write_path(df: DataFrame, path: str, partition_by: list[str] | None = None,
                fmt: str = "parquet", allow_schema_change: bool = True) -> DataFrame:
-    """Replace the table stored at ``path`` through a staged copy and return
-    it as read back from ``path``."""
+    """Replace the table stored at ``path`` and return it as :func:`read_path` reads it back.
+    If the write fails, the old rows stay."""
     spark = df.sparkSession
     if not allow_schema_change and path_has_data(spark, path):
-        check_schema(spark.read.format(fmt).load(path).schema, df.schema, path)
-    root_is_new = not _fs_exists(spark, staging_root)
-    stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").format(fmt).save(stage)
-    writer = spark.read.format(fmt).load(stage).write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    remove_own_folder(spark, stage)
-    if root_is_new:
-        remove_own_folder(spark, staging_root)
+        check_schema(read_path(spark, path, fmt).schema, df.schema, path)
+    folder = new_folder(spark, path)
+    df.write.format(fmt).partitionBy(*partition_by or []).save(folder)
+    publish(spark, folder, df.schema)
+    remove_unused(spark, path)
     return read_path(spark, path, fmt)
 
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+    """The table at a path that :func:`write_path` or another writer stored there."""
+    now = contents(spark, path)
+    return spark.read.format(fmt).load(now.whole if now else path)
 
 
 class LayerStore:
@@ -116,67 +100,79 @@ class LayerStore:
     def table_path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
+    def stored(self, table: str) -> Contents | None:
+        """What this store's finished writes left in the table's folder."""
+        return contents(self.spark, self.table_path(table))
+
     def exists(self, table: str) -> bool:
         """Whether the layer holds the table, as its storage tells.
 
-        A new session starts with an empty catalog, so a table that only
-        storage knows is registered first, with the buckets it was written in.
+        A new session starts with an empty catalog, and a run may break off between writing a table
+        and pointing the catalog to it; such a table is registered first, as it was laid out.
         """
-        if self.spark.catalog.tableExists(f"{self.layer}.{table}"):
+        now = self.stored(table)
+        known = self.spark.catalog.tableExists(f"{self.layer}.{table}")
+        if now:
+            if not known or self._registered_version(table) != now.version:
+                self._register(table, now)
+            return True
+        if known:
             return True
         if not path_has_data(self.spark, self.table_path(table)):
             return False
         self.ensure_layer()
-        layout = self._stored_layout(table)
-        if layout:
-            self.bucketing.setdefault(table, layout)
-            columns = ", ".join(f"`{c}`" for c in layout[0])
-            schema = self.spark.read.format(self.fmt).load(self.table_path(table)).schema
-            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-            self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({fields}) USING {self.fmt} "
-                           f"CLUSTERED BY ({columns}) SORTED BY ({columns}) "
-                           f"INTO {layout[1]} BUCKETS LOCATION '{self.table_path(table)}'")
-            return True
         self.spark.catalog.createTable(f"{self.layer}.{table}", path=self.table_path(table),
                                        source=self.fmt)
-        if self.read(table).columns and self._is_partitioned_folder(table):
+        if self._is_partitioned_folder(table):
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(table)}")
         return True
 
-    def _layout_file(self, table: str) -> str:
-        return f"{self.table_path(table)}/_buckets.json"
+    def _registered_version(self, table: str) -> int | None:
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where("key = 'stored_version'").first()
+        return int(found["value"]) if found else None
 
-    def _stored_layout(self, table: str) -> tuple[list[str], int] | None:
-        """Bucket columns and count noted beside a table's files, if any."""
-        fs, p = _fs_path(self.spark, self._layout_file(table))
-        if not fs.exists(p):
-            return None
-        given = fs.open(p)
-        try:
-            columns, buckets = json.loads(bytes(given.readAllBytes()).decode())
-        finally:
-            given.close()
-        return columns, buckets
-
-    def _store_layout(self, table: str) -> None:
-        fs, p = _fs_path(self.spark, self._layout_file(table))
-        out = fs.create(p, True)
-        try:
-            out.write(bytearray(json.dumps(self.bucketing[table]).encode()))
-        finally:
-            out.close()
+    def _register(self, table: str, now: Contents) -> None:
+        """Point the catalog's table to the folders that hold its rows."""
+        self.ensure_layer()
+        name, layout = self.qualified(table), now.layout
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in now.schema)
+        parts = f"PARTITIONED BY (`{layout.partition_by}`)" if layout.partition_by else ""
+        if layout.buckets:
+            self.bucketing.setdefault(table, (layout.bucket_by, layout.buckets))
+            columns = ", ".join(f"`{c}`" for c in layout.bucket_by)
+            parts = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {layout.buckets} BUCKETS"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({fields}) USING {self.fmt} {parts} "
+                       f"LOCATION '{now.whole or self.table_path(table)}' TBLPROPERTIES ('stored_version' = '{now.version}')")
+        if now.partitions:
+            def text(value):
+                return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            located = " ".join(f"PARTITION (`{layout.partition_by}` = {text(partition_value(part))}) LOCATION {text(folder)}"
+                               for part, folder in now.partitions.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {located}")
 
     def _is_partitioned_folder(self, table: str) -> bool:
-        fs, p = _fs_path(self.spark, self.table_path(table))
+        fs, p = file_system(self.spark, self.table_path(table))
         return any("=" in s.getPath().getName() for s in fs.listStatus(p))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The rows of a table, with its columns in the order they were written in."""
+        rows, now = self.spark.table(self.qualified(table)), self.stored(table)
+        return rows.select(*[c for c in now.schema.names if c != SLICE]) if now else rows
+
+    def read_partitions(self, table: str, values: list[str | None]) -> DataFrame:
+        """The rows in the partitions of the given values, as text; only their files are read."""
+        layout, rows = self.stored(table).layout, self.spark.table(self.qualified(table))
+        column = F.col(layout.partition_by)
+        chosen = column.cast("string").isin([v for v in values if v is not None])
+        rows = rows.where(F.coalesce(chosen, F.lit(None in values)))
+        return rows.select(*self.read(table).columns)
 
     def overwrite(self, df: DataFrame, table: str, partition_by: list[str] | None = None,
                   allow_schema_change: bool = False, bucket_by: list[str] | None = None,
-                  buckets: int | None = None) -> DataFrame:
-        """Replace a table's whole contents via a staged copy.
+                  buckets: int | None = None, slice_by: str | None = None,
+                  slice_width: int = 1_000_000) -> DataFrame:
+        """Replace a table's whole contents, written once.
 
         A table that exists keeps its schema unless ``allow_schema_change``;
         a refused or failed overwrite leaves the old contents in place.
@@ -185,33 +181,98 @@ class LayerStore:
         sorted) on those columns: joins and aggregates on them between tables
         with the same bucket count then read co-located data and shuffle
         neither side.  The choice is kept for later overwrites by this store.
+
+        A table keeps its layout unless another one is given.
+        ``partition_by`` (one column) lays the table out in a folder per value.
+        ``slice_by`` lays it out by ranges of a key instead, ``slice_width``
+        consecutive values each (other types than whole numbers are hashed into
+        that many), so that upserts rewrite only the ranges they touch.
         """
         if bucket_by:
             # Bucketed tables are a feature of the catalog's file-source tables.
             self.bucket_table(table, list(bucket_by), buckets)
-        layout = self.bucketing.get(table)
-        self.ensure_layer()
+        if len(partition_by or []) > 1:
+            raise ValueError("a table is laid out by one column")
         if self.exists(table) and not allow_schema_change:
             check_schema(self.read(table).schema, df.schema, f"{self.layer}.{table}")
-        stage = f"{self.root}/_staging/{self.layer}/{table}-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").format(self.fmt).save(stage)
-        staged = self.spark.read.format(self.fmt).load(stage)
-        if layout:
-            # One shuffle into the buckets, so each bucket is one file.
-            staged = staged.repartition(layout[1], *layout[0])
-        writer = (staged.write.mode("overwrite").format(self.fmt)
-                  .option("path", self.table_path(table)))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if layout:
-            writer = writer.bucketBy(layout[1], *layout[0]).sortBy(*layout[0])
-        writer.saveAsTable(f"{self.layer}.{table}")
-        if layout:
-            self._store_layout(table)
-        remove_own_folder(self.spark, stage)
-        self.spark.catalog.refreshTable(f"{self.layer}.{table}")
+        now = self.stored(table)
+        if slice_by:
+            layout = Layout(partition_by=SLICE, slice_by=slice_by, slice_width=slice_width)
+        elif partition_by:
+            layout = Layout(partition_by=partition_by[0])
+        elif table in self.bucketing:
+            layout = Layout(bucket_by=self.bucketing[table][0], buckets=self.bucketing[table][1])
+        else:
+            layout = now.layout if now else Layout()
+        return self._write(df, table, layout)
+
+    def replace_partitions(self, df: DataFrame, table: str, values: list[str | None]) -> DataFrame:
+        """Replace the partitions of the given values (as text) by the rows of ``df``, all of which lie in them.
+
+        Partitions without rows in ``df`` are left empty. The files of all others stay as they are.
+        """
+        if not values:
+            return self.read(table)
+        now = self.stored(table)
+        check_schema(self.read(table).schema, df.schema, f"{self.layer}.{table}")
+        return self._write(df, table, now.layout, [name for name in now.partitions if partition_value(name) in values])
+
+    def _write(self, df: DataFrame, table: str, layout: Layout, replaced: list[str] | None = None) -> DataFrame:
+        self.ensure_layer()
+        folder = new_folder(self.spark, self.table_path(table))
+        if layout.slice_by:
+            df = df.withColumn(SLICE, slice_of(df, layout))
+        if layout.buckets:
+            # One shuffle into the buckets, so each bucket is one file. Only tables can be written
+            # in buckets, so the files are written through one that is then taken from the catalog.
+            building = f"{table}_building_{uuid.uuid4().hex[:8]}"
+            (df.repartition(layout.buckets, *layout.bucket_by).write.format(self.fmt).option("path", folder)
+             .bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by).saveAsTable(f"{self.layer}.{building}"))
+            self.spark.sql(f"DROP TABLE {self.qualified(building)}")
+        elif layout.partition_by:
+            # Few files for each partition; large ones are split by their size.
+            df.hint("rebalance", layout.partition_by).write.format(self.fmt).partitionBy(layout.partition_by).save(folder)
+        else:
+            df.write.format(self.fmt).save(folder)
+        publish(self.spark, folder, df.schema, layout, replaced)
+        self._register(table, self.stored(table))
+        remove_unused(self.spark, self.table_path(table))
         return self.read(table)
 
+    def touched_partitions(self, table: str, rows: DataFrame, keys: list[str]) -> list[str | None] | None:
+        """Values (as text) of the partitions that hold the keys of ``rows`` or would take their rows.
+
+        None for a table that is laid out otherwise, and so can only be replaced whole.
+        """
+        now = self.stored(table)
+        if not now or not now.layout.partition_by or now.layout.slice_by not in (None, *keys):
+            return None
+        if now.layout.slice_by:
+            found = rows.select(slice_of(rows, now.layout).cast("string"))
+        else:
+            column = F.col(now.layout.partition_by).cast("string")
+            held = self.read(table).join(rows.select(*keys), keys, "left_semi").select(column)
+            found = held.union(rows.select(column)) if now.layout.partition_by in rows.columns else held
+        return [r[0] for r in found.distinct().collect()]
+
+    def delete(self, table: str, keys: DataFrame) -> DataFrame:
+        """Delete the rows whose value in the only column of ``keys`` occurs there.
+
+        Of a table laid out by a column, only the partitions that hold such rows are rewritten. If
+        there are none, nothing is written.
+        """
+        column = keys.columns[0]
+        rows = self.read(table)
+        if rows.join(keys, column, "left_semi").isEmpty():
+            return rows
+        partitions = self.touched_partitions(table, keys, [column])
+        if partitions is not None:
+            rows = self.read_partitions(table, partitions)
+        kept = rows.join(keys, column, "left_anti").select(rows.columns)
+        if partitions is not None:
+            return self.replace_partitions(kept, table, partitions)
+        return self.overwrite(kept, table)
+
     def bucket_table(self, table: str, columns: list[str], buckets: int | None = None) -> None:
         """Store ``table`` bucketed on ``columns`` from its next write on."""
         if columns and self.fmt == "parquet":
@@ -227,10 +288,27 @@ class LayerStore:
         other writers don't keep, so appending to one is refused.
         """
         self.ensure_layer()
-        fs, log = _fs_path(self.spark, f"{self.table_path(table)}/_spark_metadata")
+        fs, log = file_system(self.spark, f"{self.table_path(table)}/_spark_metadata")
         if fs.exists(log):
             raise ValueError(f"{self.layer}.{table} is loaded by ingestion; deliver new rows as files")
+        now = self.stored(table)
+        if now:
+            if now.layout != Layout():
+                raise ValueError(f"{self.layer}.{table} has a layout that appending doesn't keep; upsert new rows")
+            df.select(*now.schema.names).write.mode("append").format(self.fmt).save(now.whole)
+            self.spark.catalog.refreshTable(f"{self.layer}.{table}")
+            return
         writer = df.write.mode("append").format(self.fmt).option("path", self.table_path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.layer}.{table}")
+
+
+def slice_of(rows: DataFrame, layout: Layout) -> Column:
+    """The partition that a row's key lies in; rows without a key share one."""
+    key = F.col(layout.slice_by)
+    if isinstance(rows.schema[layout.slice_by].dataType, IntegralType):
+        number = F.expr(f"`{layout.slice_by}` div {layout.slice_width}")
+    else:
+        number = F.pmod(F.xxhash64(key), F.lit(layout.slice_width))
+    return F.when(key.isNull(), F.lit(-1)).otherwise(number).cast("long")

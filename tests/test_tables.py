@@ -16,8 +16,8 @@ def test_path_round_trip_keeps_text_nulls_and_blanks(spark, scratch):
     # Made-up rows with blanks, non-ASCII letters and NULLs.
     rows = [(1, " padded ", None), (2, "ñandú", "x"), (2, "ñandú", "x")]
     df = spark.createDataFrame(rows, "id bigint, name string, note string")
-    write_path(df, f"{scratch}/t", f"{scratch}/stage")
-    write_path(df, f"{scratch}/t", f"{scratch}/stage")
+    write_path(df, f"{scratch}/t")
+    write_path(df, f"{scratch}/t")
     back = read_path(spark, f"{scratch}/t")
     assert back.schema == df.schema
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

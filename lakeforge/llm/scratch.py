@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeforge.session import scratch_root
-from lakeforge.sources.tables import remove_own_folder
+from lakeforge.sources.versions import remove_own_folder
 
 
 class Scratch:

@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-#: Words remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+from lakeforge.llm.words import text_slices
+
+#: Memory in bytes for words that a task has seen, before it starts afresh, and what each takes besides its letters.
+REMEMBERED, EACH_TAKES = 128 << 20, 120
 #: Texts whose new words are encoded together.
 TEXTS_EACH = 2000
 #: Printable letters whose lower case and composition don't depend on their neighbours.
 _PLAIN = re.compile("[\x21-\x7e\xa1-\u024f]+")
 _PLAIN_LETTERS = {"\n", *map(chr, range(0x21, 0x7F)), *map(chr, range(0xA1, 0x250))}
+#: Marks that, at the end of a word, are a word of their own.
+_MARKS = frozenset(".,;:!?")
 
 
 def byte_letters() -> list[str]:
@@ -65,9 +70,16 @@ class PairIndexEncoder:
         keys = np.array([a << 20 | b for a, b, _ in self._merges], np.int64)
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
-        #: Ids of words and of chunks. Plain bytes and strings keep the garbage collector away.
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of words seen so far."""
+        self._remembered = 0
+        #: Ids of words; plain bytes keep the garbage collector away.
         self._words: dict[bytes, bytes] = {}
-        self._ids: dict[bytes, bytes] = {}
+        #: A number for each chunk, the ids of all chunks in a row, and where those of each begin.
+        self._chunks: dict[bytes, int] = {}
+        self._ids, self._starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _ranks_of(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the pairs can be merged, and the ranks of those."""
@@ -154,17 +166,23 @@ class PairIndexEncoder:
         return found
 
     def _learn(self, chunks: set[bytes]) -> None:
-        """Encode chunks that haven't been seen yet."""
-        if len(self._ids) > REMEMBERED:
-            for known in (self._words, self._ids):
-                known.clear()
-        new = list(chunks.difference(self._ids))
+        """Encode chunks that aren't remembered."""
+        if self._remembered > REMEMBERED:
+            self.forget()
+        new = list(chunks.difference(self._chunks))
         if not new:
             return
         text = b"\n".join(new).decode()
         plain = not set(text).difference(_PLAIN_LETTERS)
-        split = [low.encode() if low.isalpha() and (plain or _PLAIN.fullmatch(chunk)) else self._split(chunk)
-                 for chunk, low in zip(text.split("\n"), text.lower().split("\n"), strict=True)]
+        split: list[bytes | list[bytes | int]] = []
+        for chunk, low in zip(text.split("\n"), text.lower().split("\n"), strict=True):
+            known = plain or _PLAIN.fullmatch(chunk)
+            if known and low.isalpha():
+                split.append(low.encode())
+            elif known and low[-1] in _MARKS and low[:-1].isalpha():
+                split.append([low[:-1].encode(), low[-1].encode()])
+            else:
+                split.append(self._split(chunk))
         words = {w for w in split if type(w) is bytes}
         words.update(w for several in split if type(several) is list for w in several if type(w) is bytes)
         unknown = list(words.difference(self._words))
@@ -172,24 +190,30 @@ class PairIndexEncoder:
             self._words.update(zip(unknown, self._merge_words(unknown), strict=True))
         ids = [self._words[w] if type(w) is bytes else
                b"".join([self._words[x] if type(x) is bytes else x.to_bytes(4, "little") for x in w]) for w in split]
-        self._ids.update(zip(new, ids, strict=True))
+        self._chunks.update(zip(new, range(len(self._chunks), len(self._chunks) + len(new)), strict=True))
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), "<u4")])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4])
+        self._remembered += len(text) + EACH_TAKES * len(new) + sum(map(len, unknown)) + EACH_TAKES * len(unknown)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        for split in self._chunked(texts):
-            for chunks in split:
-                yield b"".join(map(self._ids.__getitem__, chunks))
+        for first in range(0, len(texts), TEXTS_EACH):
+            split = [text.split() for text in texts[first : first + TEXTS_EACH]]
+            self._learn(set().union(*split))
+            counts = np.fromiter(map(len, split), np.int64, len(split))
+            chunks = np.fromiter(map(self._chunks.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+            starts = self._starts[chunks]
+            lengths = self._starts[chunks + 1] - starts
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            ids = self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)].tobytes()
+            cuts = 4 * ends[np.concatenate([[0], np.cumsum(counts)])]
+            for a, b in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
+                yield ids[a:b]
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names joined by blanks, as for a tokenizer file without a decoder."""
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _chunked(self, texts: list[bytes]) -> Iterator[list[list[bytes]]]:
-        for start in range(0, len(texts), TEXTS_EACH):
-            split = [text.split() for text in texts[start : start + TEXTS_EACH]]
-            self._learn(set().union(*split))
-            yield split
-
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> PairIndexEncoder:
@@ -216,10 +240,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = share_definition(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(k, 1000) for batch in batches for k in range(0, batch.num_rows, 1000)):
-            ids = list(encoder(shared.value).encode(text_column(part.column(1))))
+        coder = encoder(shared.value)
+        for part in (part for batch in batches for part in text_slices(batch, 1)):
+            ids = list(coder.encode(text_column(part.column(1))))
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                                              ["doc_id", "n_tokens", "ids"])
+        coder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 

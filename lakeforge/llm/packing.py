@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.bpe import encoder, share_definition, text_column
 from lakeforge.llm.scratch import Scratch
+from lakeforge.llm.words import text_slices
 
 #: A bin with at most this share of its room left is a finished sequence.
 SLACK = 0.01
 #: Partitions whose open bins meet in the next round, and open bins that one task may get.
 FAN_IN, MOST_BINS = 16, 500_000
 
-#: Documents whose ids are held at a time.
-DOCS_EACH = 1000
-
 PIECE = pa.struct([("piece_id", pa.int64()), ("length", pa.int64()), ("offset", pa.int64())])
 BIN = pa.schema([("origin", pa.int64()), ("used", pa.int64()), ("pieces", pa.list_(PIECE))])
 BIN_COLUMNS = "origin long, used long, pieces array<struct<piece_id: long, length: long, offset: long>>"
@@ -100,13 +98,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
     end = end_id.to_bytes(4, "little")
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(k, DOCS_EACH) for whole in batches for k in range(0, whole.num_rows, DOCS_EACH)):
+        coder = encoder(shared.value)
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             columns: list[list] = [[] for _ in CUT]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(shared.value).encode(text_column(batch.column(1))), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), coder.encode(text_column(batch.column(1))), strict=True):
                 for found in cut(ids + end, room):
                     for column, value in zip(columns, (doc_id, *found), strict=True):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CUT, strict=True)], schema=CUT)
+        coder.forget()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)

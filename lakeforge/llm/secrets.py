@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings of 6 characters or more with a digit and a letter.
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{6,}={0,2}")
 #: What follows a word that announces a secret.
-ANNOUNCED = re.compile(r"""(?:pass|pwd|secret|token|key|auth|bearer|credential|login)[a-z_-]*["']?(?:\s*(?:[:=]+|\bis\b)\s*|\s+)["']?(?:(?:bearer|basic|token)\s+)?([^\s"'<>,;]{5,}[^\s"'<>,;.:!?)])""", re.IGNORECASE)
+ANNOUNCED = re.compile(r"""(?:pass|pwd|secret|token|key|auth|bearer|credential|login)[a-z_-]{0,20}["']?(?:\s*(?:[:=]+|\bis\b)\s*|\s+)["']?(?:(?:bearer|basic|token)\s+)?([^\s"'<>,;]{5,}[^\s"'<>,;.:!?)])""", re.IGNORECASE)
 
 BEFORE, INSIDE, AFTER = 20, 40, 8
 WIDTH, FILTERS, VECTOR = 5, 24, 8
@@ -50,7 +50,10 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
         if spans and start < spans[-1][1]:
             start, end = spans[-1][0], max(end, spans.pop()[1])
         spans.append((start, end))
-    return [(a, b) for a, b in spans if not any(a < end and start < b for start, _, end in known)]
+    starts = np.array([start for start, _, _ in known])
+    # Findings come by their start, so those that begin before a string ends are the first ones.
+    reach = np.maximum.accumulate([0, *(end for _, _, end in known)])
+    return [(a, b) for a, b in spans if reach[np.searchsorted(starts, b)] <= a]
 
 
 #: Characters of the candidate itself have codes of their own.
@@ -183,11 +186,17 @@ def fit(texts: list[str], recall: float = 0.98, steps: int = 800, batch: int = 1
     return network
 
 
-def train(docs: DataFrame, most_texts: int = 4000) -> CharacterNetwork:
-    """Fit a network on up to ``most_texts`` texts, those with likely findings first, in the order of a hash of doc_id."""
+def train(docs: DataFrame, most_texts: int = 4000, most_letters: int = 16_000_000) -> CharacterNetwork:
+    """Fit a network on whole texts, those with likely findings first, in the order of a hash of doc_id.
+
+    It takes up to ``most_texts`` of them, and no more once they hold ``most_letters`` together.
+    """
     likely = F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
-    rows = docs.select("doc_id", "text").where("text is not null").orderBy(likely.desc(), F.xxhash64("doc_id"), "doc_id").limit(most_texts).collect()
-    return fit([r["text"] for r in rows])
+    rows = docs.where("text is not null").select("doc_id", F.length("text").alias("letters"), likely.alias("likely"), F.xxhash64("doc_id").alias("draw"))
+    first = rows.orderBy(F.desc("likely"), "draw", "doc_id").limit(most_texts).collect()
+    before = np.cumsum([0, *(row["letters"] for row in first)])
+    chosen = [row["doc_id"] for row, letters in zip(first, before, strict=False) if letters < most_letters]
+    return fit([row["text"] for row in docs.where(F.col("doc_id").isin(chosen)).select("doc_id", "text").orderBy("doc_id").collect()])
 
 
 def _spans(texts: list[str | None], network: CharacterNetwork) -> list[list[tuple[int, int, int]]]:

@@ -48,6 +48,23 @@ def store_sell_through(fact: DataFrame, inventory: DataFrame, dim_products: Data
             .withColumn("sell_through", F.when(units != 0, F.col("units_sold") / units)))
 
 
+def sales_year_over_year(fact: DataFrame, as_of: date = date(2025, 1, 1), days: int = 90) -> DataFrame:
+    """Net revenue per store in the ``days`` days before ``as_of`` and in the same days a year earlier.
+
+    ``growth`` is NULL without revenue in the earlier days. Both windows are filters on
+    ``order_date``, so a fact stored by that date is read only there.
+    """
+    first, last = as_of - timedelta(days), as_of - timedelta(1)
+    now = F.col("order_date").between(F.lit(first), F.lit(last))
+    year_before = F.col("order_date").between(*[F.lit(d.replace(year=d.year - 1, day=28 if (d.month, d.day) == (2, 29) else d.day))
+                                                for d in (first, last)])
+    revenue = [_money(F.sum(F.when(window, F.col("net_amount")))) for window in (now, year_before)]
+    return (fact.where(now | year_before).groupBy("store_id")
+            .agg(revenue[0].alias("revenue"), revenue[1].alias("revenue_year_before"))
+            .withColumn("growth", F.when(F.col("revenue_year_before") != 0, F.col("revenue").cast("double")
+                                         / F.col("revenue_year_before").cast("double") - 1)))
+
+
 def customer_churn(fact: DataFrame, as_of: date = date(2025, 1, 1), days: int = 180) -> DataFrame:
     """Customers per month of first purchase, those without an order in the
     ``days`` days before ``as_of``, and all revenue these had brought."""

@@ -230,8 +230,15 @@ class LayerStore:
              .bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by).saveAsTable(f"{self.layer}.{building}"))
             self.spark.sql(f"DROP TABLE {self.qualified(building)}")
         elif layout.partition_by:
-            # Few files for each partition; large ones are split by their size.
-            df.hint("rebalance", layout.partition_by).write.format(self.fmt).partitionBy(layout.partition_by).save(folder)
+            # Few files for each partition; large ones are split by their size. Many tasks take part
+            # however small the table is, for the time goes into opening files.
+            merging = "spark.sql.adaptive.coalescePartitions.enabled"
+            before = self.spark.conf.get(merging)
+            self.spark.conf.set(merging, "false")
+            try:
+                df.hint("rebalance", layout.partition_by).write.format(self.fmt).partitionBy(layout.partition_by).save(folder)
+            finally:
+                self.spark.conf.set(merging, before)
         else:
             df.write.format(self.fmt).save(folder)
         publish(self.spark, folder, df.schema, layout, replaced)

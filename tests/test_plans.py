@@ -73,3 +73,15 @@ def test_silver_orders_and_lines_join_without_shuffle(spark, data_root, scratch)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Bucketed: true" in text
     assert "hashpartitioning(order_id" not in text
+
+
+def test_sales_year_over_year_reads_only_its_windows(spark, scratch):
+    from lakeforge.plans.insights import sales_year_over_year
+
+    days = spark.range(800).select(F.lit(1).alias("store_id"), F.col("id").cast("decimal(38,4)").alias("net_amount"),
+                                   F.date_add(F.lit("2022-12-01").cast("date"), F.col("id").cast("int")).alias("order_date"))
+    stored = LayerStore.fresh(spark, scratch, "gold").overwrite(days, "fact_sales", partition_by=["order_date"])
+    report = sales_year_over_year(stored, days=10)
+    assert report.count() == 1
+    read = sorted({path.split("order_date=")[1][:10] for path in report.inputFiles()})
+    assert len(read) == 20 and read[0] == "2023-12-22" and read[-1] == "2024-12-31"

@@ -28,7 +28,7 @@ CASES = [
     (insights, "net_revenue_after_returns"), (insights, "stock_history"),
     (insights, "catalog_price_check"), (insights, "products_bought_together"),
     (insights, "dim_customers_history"),
-    (jobs, "path_table_io"), (jobs, "ingest_partitioned"),
+    (jobs, "path_table_io"), (jobs, "ingest_partitioned"), (jobs, "sales_year_over_year"),
 ]
 
 

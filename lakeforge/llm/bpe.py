@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from lakeforge.llm.words import text_slices
+from lakeforge.llm.words import give_back_memory, text_slices
 
-#: Memory in bytes for words that a task has seen, before it starts afresh, and what each takes besides its letters.
-REMEMBERED, EACH_TAKES = 128 << 20, 120
+#: Memory in bytes for words that a task has seen, before it
+#: forgets the rarer ones, and what each takes besides its letters.
+REMEMBERED, EACH_TAKES = 64 << 20, 120
 #: Texts whose new words are encoded together.
 TEXTS_EACH = 2000
 #: Printable letters whose lower case and composition don't depend on their neighbours.
@@ -168,7 +169,7 @@ class PairIndexEncoder:
     def _learn(self, chunks: set[bytes]) -> None:
         """Encode chunks that aren't remembered."""
         if self._remembered > REMEMBERED:
-            self.forget()
+            self._keep_only(list(chunks.intersection(self._chunks)))
         new = list(chunks.difference(self._chunks))
         if not new:
             return
@@ -195,17 +196,29 @@ class PairIndexEncoder:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4])
         self._remembered += len(text) + EACH_TAKES * len(new) + sum(map(len, unknown)) + EACH_TAKES * len(unknown)
 
+    def _ids_of(self, chunks: Iterable[bytes], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known chunks in a row, and where those of each end, from 0 on."""
+        numbers = np.fromiter(map(self._chunks.__getitem__, chunks), np.int64, count)
+        starts = self._starts[numbers]
+        lengths = self._starts[numbers + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], ends
+
+    def _keep_only(self, chunks: list[bytes]) -> None:
+        """Forget all words but those of some known chunks."""
+        ids, ends = self._ids_of(chunks, len(chunks))
+        self.forget()
+        self._chunks, self._ids, self._starts = dict(zip(chunks, range(len(chunks)), strict=True)), ids, ends
+        self._remembered = sum(map(len, chunks)) + EACH_TAKES * len(chunks)
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         for first in range(0, len(texts), TEXTS_EACH):
             split = [text.split() for text in texts[first : first + TEXTS_EACH]]
             self._learn(set().union(*split))
             counts = np.fromiter(map(len, split), np.int64, len(split))
-            chunks = np.fromiter(map(self._chunks.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
-            starts = self._starts[chunks]
-            lengths = self._starts[chunks + 1] - starts
-            ends = np.concatenate([[0], np.cumsum(lengths)])
-            ids = self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)].tobytes()
+            ids, ends = self._ids_of(chain.from_iterable(split), counts.sum())
+            ids = ids.tobytes()
             cuts = 4 * ends[np.concatenate([[0], np.cumsum(counts)])]
             for a, b in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
                 yield ids[a:b]
@@ -246,6 +259,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                                              ["doc_id", "n_tokens", "ids"])
         coder.forget()
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from lakeforge.llm.words import text_slices
+from lakeforge.llm.words import give_back_memory, text_slices
 
 #: Contractions, then words, numbers and other marks with the blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,6 +146,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT) -> Data
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([part.column(0), column], ["doc_id", "ids"])
         coder.forget()
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 

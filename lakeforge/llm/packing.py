@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.bpe import encoder, share_definition, text_column
 from lakeforge.llm.scratch import Scratch
-from lakeforge.llm.words import text_slices
+from lakeforge.llm.words import give_back_memory, text_slices
 
 #: A bin with at most this share of its room left is a finished sequence.
 SLACK = 0.01
@@ -107,6 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, room: int = 2048, end_i
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, CUT, strict=True)], schema=CUT)
         coder.forget()
+        give_back_memory()
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)

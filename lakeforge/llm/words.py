@@ -6,6 +6,7 @@ A-Z read as a-z. Hashes depend on the bytes alone, so every task gives a word th
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,9 @@ def _powers(step: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+#: Only the C library of most Linux systems has this.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 _CACHED: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -113,6 +117,13 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Spark keeps a worker, with all that it holds, for later stages."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in slices of bounded text; only a single longer text exceeds the bound."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -123,3 +134,4 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -
         stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    give_back_memory()

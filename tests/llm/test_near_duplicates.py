@@ -84,5 +84,30 @@ def test_no_pair_is_lost_in_a_large_label(spark):
     assert found.where("n_links = 1 and component_id = vec_id % 15000").count() == 30_000
 
 
+def test_pairs_in_a_crowd_of_close_vectors(spark):
+    r = np.random.default_rng(8)
+    # All share most hashes, few are close enough to link: more than a window holds.
+    vectors = r.standard_normal(24) * 2 + r.standard_normal((5000, 24)) * 1.3
+    vectors[4000:4500] = vectors[:500] + 0.3 * r.standard_normal((500, 24))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.93
+    np.fill_diagonal(near, False)
+    assert 500 < near.sum() < 100_000
+    rows = pa.table({"vec_id": np.arange(5000), "embedding": list(vectors), "label": np.ones(5000, int)})
+    found = near_duplicate_vectors(spark.createDataFrame(rows)).orderBy("vec_id").toPandas()
+    assert found["n_links"].tolist() == near.sum(1).tolist()
+    links = [(a, b) for a, b in zip(*map(np.ndarray.tolist, np.nonzero(near)), strict=True) if a < b]
+    roots = list(range(5000))
+
+    def root(i):
+        while roots[i] != i:
+            i = roots[i]
+        return i
+    for a, b in links:
+        a, b = sorted((root(a), root(b)))
+        roots[b] = a
+    assert found["component_id"].tolist() == [root(i) for i in range(5000)]
+
+
 def test_vectors_of_an_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []

@@ -121,11 +121,16 @@ def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * _PRIME + words)
 
 
-def _open(model_file: str, fields: int) -> tuple[np.ndarray, np.ndarray]:
+#: Words have exact counts of 64 bits. Those of pairs, of which there are many more, are rounded
+#: to 24 bits of precision once they exceed these.
+WORD_COUNTS, PAIR_COUNTS = np.uint64, np.float32
+
+
+def _open(model_file: str, fields: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of a mapped file and the columns of counts that follow them."""
     data = map_file(model_file)
-    n = len(data) // (8 + 4 * fields)
-    return np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.uint32, fields * n, 8 * n).reshape(fields, n)
+    n = len(data) // (8 + np.dtype(kind).itemsize * fields)
+    return np.frombuffer(data, np.uint64, n), np.frombuffer(data, kind, fields * n, 8 * n).reshape(fields, n)
 
 
 def train(docs: DataFrame, folder: str, scratch: Scratch) -> BigramModel:
@@ -157,7 +162,7 @@ def train(docs: DataFrame, folder: str, scratch: Scratch) -> BigramModel:
 
     def store_words(table: pa.Table) -> pa.Table:
         words, counts = total(_column(table, "words", np.uint64), _column(table, "counts", np.uint32).astype(np.int64))
-        write_file(f"{folder}/counts-{table.column('shard')[0].as_py()}", words.tobytes(), counts.astype(np.uint32).tobytes())
+        write_file(f"{folder}/counts-{table.column('shard')[0].as_py()}", words.tobytes(), counts.astype(WORD_COUNTS).tobytes())
         top = np.argsort(-counts, kind="stable")[: 8 * FREQUENT_EACH]
         return pa.table({"n_tokens": [int(counts.sum())], "n_words": [len(words)],
                          "top": [words[top].view(np.int64).tolist()], "top_counts": [counts[top].tolist()]})
@@ -209,7 +214,7 @@ def train(docs: DataFrame, folder: str, scratch: Scratch) -> BigramModel:
         keys = keys[order]
         firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.add.reduceat(counts[order].astype(np.int64), firsts)
-        write_file(f"{folder}/pairs-{table.column('shard')[0].as_py()}", keys[firsts].tobytes(), counts.astype(np.uint32).tobytes())
+        write_file(f"{folder}/pairs-{table.column('shard')[0].as_py()}", keys[firsts].tobytes(), counts.astype(PAIR_COUNTS).tobytes())
         before, words = before[order][firsts], words[order][firsts]
         stats = np.zeros((2 * len(firsts), 4), np.uint32)
         stats[np.arange(len(firsts)), np.minimum(counts, 3) - 1] = 1
@@ -227,11 +232,11 @@ def train(docs: DataFrame, folder: str, scratch: Scratch) -> BigramModel:
 
     def finish_words(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        words, stats = total(_column(table, "words", np.uint64), _column(table, "stats", np.uint32).reshape(-1, 4))
-        known, counts = _open(f"{folder}/counts-{shard}", 1)
-        all_counts = np.zeros((1, len(words)), np.uint32)
+        words, stats = total(_column(table, "words", np.uint64), _column(table, "stats", np.uint32).reshape(-1, 4).astype(np.int64))
+        known, counts = _open(f"{folder}/counts-{shard}", 1, WORD_COUNTS)
+        all_counts = np.zeros((1, len(words)), WORD_COUNTS)
         all_counts[0, np.searchsorted(words, known)] = counts[0]
-        write_file(f"{folder}/words-{shard}", words.tobytes(), all_counts.tobytes(), np.ascontiguousarray(stats.T, np.uint32).tobytes())
+        write_file(f"{folder}/words-{shard}", words.tobytes(), all_counts.tobytes(), np.ascontiguousarray(stats.T, WORD_COUNTS).tobytes())
         before = stats[:, 3]
         return pa.table({"pairs": [int(before.sum())], "more": [int((before > 2).sum())], "kinds": [_counts_of_counts(before)]})
 
@@ -251,18 +256,18 @@ class Lookup:
         self.model = model
         self._files: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
-    def _find(self, kind: str, fields: int, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    def _find(self, kind: str, fields: int, type_of_counts: type, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
         """Columns of counts of each key; zeros for a key that the model doesn't have."""
         order = np.lexsort((keys, shards))
-        values = np.zeros((fields, len(keys)), np.uint32)
+        values = np.zeros((fields, len(keys)))
         names, firsts = np.unique(shards[order], return_index=True)
         for shard, part in zip(names.tolist(), np.split(order, firsts[1:]), strict=False):
             name = f"{kind}-{shard}"
             if name not in self._files:
                 try:
-                    self._files[name] = _open(f"{self.model.folder}/{name}", fields)
+                    self._files[name] = _open(f"{self.model.folder}/{name}", fields, type_of_counts)
                 except FileNotFoundError:  # no word of the training texts falls into this range
-                    self._files[name] = np.zeros(0, np.uint64), np.zeros((fields, 0), np.uint32)
+                    self._files[name] = np.zeros(0, np.uint64), np.zeros((fields, 0), type_of_counts)
             known, counts = self._files[name]
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
@@ -276,10 +281,10 @@ class Lookup:
         """
         m = self.model
         distinct, places = np.unique(np.concatenate([words, before]), return_inverse=True)
-        known = self._find("words", len(WORD_FIELDS), distinct, shard_of(distinct, m.shards)).astype(np.float64)
+        known = self._find("words", len(WORD_FIELDS), WORD_COUNTS, distinct, shard_of(distinct, m.shards))
         of_word, of_before = places[: len(words)], places[len(words) :]
         keys = pair_keys(before, words)
-        pairs = self._find("pairs", 1, keys, m.pair_shards(before, keys))[0].astype(np.float64)
+        pairs = self._find("pairs", 1, PAIR_COUNTS, keys, m.pair_shards(before, keys))[0]
 
         count, once, twice, more, continued = known
         off = np.array([0.0, *m.word_discounts])

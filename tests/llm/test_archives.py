@@ -1,5 +1,8 @@
 import hashlib
 
+import pytest
+
+from lakeforge.llm.store import open_store
 from lakeforge.llm.warc import make_archive, make_record, read_archive, read_archives, write_archives
 
 
@@ -30,3 +33,11 @@ def test_archive_begins_with_its_dictionary_and_has_a_frame_for_each_record():
     parts = list(make_archive(records))
     assert parts[0][:4] == b"\x5d\x2a\x4d\x18" and len(parts) == 51
     assert [lines["WARC-Target-URI"] for lines, _ in read_archive(b"".join(parts))] == [f"http://a/{k}" for k in range(50)]
+
+
+@pytest.mark.parametrize("uri,kind,path", [
+    ("s3a://bucket/a/b?region=eu-west-1", "s3", "bucket/a/b"), ("file:/shared/a", "local", "/shared/a"), ("/shared/a", "local", "/shared/a"),
+    ("dbfs:/shared/a", "local", "/dbfs/shared/a")])
+def test_storage_names_of_spark_are_known(uri, kind, path):
+    store, found = open_store(uri)
+    assert (store.type_name, found) == (kind, path)

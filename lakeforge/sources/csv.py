@@ -9,8 +9,9 @@ another order fails the read instead of binding values by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -25,6 +26,17 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Holds the text of a line that doesn't fit the schema, and NULL for a sound one.
+REJECTED_LINE = "rejected_line"
+# Set such lines aside instead of failing. Every column is parsed, so that a line is judged
+# alike whatever columns a query asks for.
+SET_ASIDE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": REJECTED_LINE,
+    "columnPruning": "false",
+}
+
+
 # A file counts as new until it has been read, however old its modification
 # time is, and a backlog is read oldest first in batches of bounded size.
 STREAM_OPTIONS = {
@@ -53,10 +65,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema: StructType,
-                    options: dict | None = None) -> DataFrame:
+                    options: dict | None = None, set_aside: bool = False) -> DataFrame:
     """The folder's CSV files as a stream under a declared schema.  Each new
     file is read once; files are tracked by path, so an edited file is not
-    read again."""
+    read again.  ``set_aside`` adds the column ``rejected_line`` with the text
+    of lines that don't fit the schema, which otherwise fail the read."""
+    if set_aside:
+        schema = StructType([*schema.fields, StructField(REJECTED_LINE, StringType())])
+        options = {**SET_ASIDE_OPTIONS, **(options or {})}
     return (spark.readStream.schema(schema)
             .options(**{**CSV_READ_OPTIONS, **STREAM_OPTIONS, **(options or {})})
             .csv(folder))
+
+
+def reject_reason(line: Column, schema: StructType) -> Column:
+    """Why a line doesn't fit: ``bad_length`` for too few or too many fields, else ``bad_value``."""
+    texts = ", ".join(f"`{name}` string" for name in [*schema.names, REJECTED_LINE])
+    options = {k: v for k, v in {**CSV_READ_OPTIONS, **SET_ASIDE_OPTIONS}.items() if k not in ("header", "enforceSchema")}
+    return F.when(F.from_csv(line, texts, options)[REJECTED_LINE].isNotNull(), "bad_length").otherwise("bad_value")

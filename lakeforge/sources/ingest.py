@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.entities import ENTITIES, INGESTED_AT, EntitySpec
-from lakeforge.sources.csv import infer_csv_schema, read_csv_stream
+from lakeforge.sources.csv import REJECTED_LINE, infer_csv_schema, read_csv_stream, reject_reason
 from lakeforge.sources.tables import LayerStore
 
 
+# The file that a bronze row came from, where it is kept.
+SOURCE_FILE = "source_file"
+
+
 class IngestError(RuntimeError):
     """One or more entity loads failed."""
 
@@ -44,10 +48,16 @@ def _table_rows(store: LayerStore, table: str) -> int:
 
 def start_entity_stream(spark: SparkSession, source_dir: str, spec: EntitySpec,
                         store: LayerStore, checkpoint: str, partition_by: str | None = None,
-                        options: dict | None = None):
-    """Start (without waiting) the available-now load of one entity folder."""
+                        options: dict | None = None, set_aside: bool = False):
+    """Start (without waiting) the available-now load of one entity folder.
+
+    With ``set_aside``, only lines that fit the schema are loaded, with the file they came from.
+    """
     store.ensure_layer()
-    stream: DataFrame = read_csv_stream(spark, source_dir, spec.schema, options)
+    stream: DataFrame = read_csv_stream(spark, source_dir, spec.schema, options, set_aside)
+    if set_aside:
+        stream = (stream.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+                  .where(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE))
     stream = stream.withColumn(INGESTED_AT, F.current_timestamp())
     writer = (stream.writeStream.format(store.fmt).outputMode("append")
               .option("checkpointLocation", checkpoint)
@@ -60,6 +70,24 @@ def start_entity_stream(spark: SparkSession, source_dir: str, spec: EntitySpec,
     return writer.toTable(f"{store.layer}.{spec.name}")
 
 
+def start_reject_stream(spark: SparkSession, source_dir: str, spec: EntitySpec, store: LayerStore,
+                        checkpoint: str, options: dict | None = None):
+    """Start storing the lines of an entity folder that don't fit its schema, in ``<entity>_rejected``.
+
+    Each has its text, the values that could be read, the reason (``bad_value`` or
+    ``bad_length``) and its file.
+    """
+    store.ensure_layer()
+    name = f"{spec.name}_rejected"
+    lines = read_csv_stream(spark, source_dir, spec.schema, options, set_aside=True)
+    rejected = (lines.select("*", reject_reason(F.col(REJECTED_LINE), spec.schema).alias("reason"),
+                             F.col("_metadata.file_path").alias(SOURCE_FILE), F.current_timestamp().alias(INGESTED_AT))
+                .where(F.col(REJECTED_LINE).isNotNull()))
+    return (rejected.writeStream.format(store.fmt).outputMode("append").option("checkpointLocation", checkpoint)
+            .option("path", store.table_path(name)).trigger(availableNow=True).queryName(f"bronze_{name}")
+            .toTable(f"{store.layer}.{name}"))
+
+
 def entity_folders(spark: SparkSession, raw_root: str) -> list[str]:
     """Names of the folders directly under ``raw_root``; loose files are ignored.
     Listed through the Hadoop file system, so object stores work too."""
@@ -78,7 +106,7 @@ def undeclared_spec(spark: SparkSession, source_dir: str, name: str, store: Laye
     """
     if store.exists(name):
         schema = [(f.name, f.dataType.simpleString()) for f in store.read(name).schema
-                  if f.name != INGESTED_AT]
+                  if f.name not in (INGESTED_AT, SOURCE_FILE)]
     else:
         found = infer_csv_schema(spark, source_dir, options={"recursiveFileLookup": "true",
                                                              **(options or {})})
@@ -90,10 +118,13 @@ def undeclared_spec(spark: SparkSession, source_dir: str, name: str, store: Laye
 
 def ingest_entities(spark: SparkSession, raw_root: str, store: LayerStore, checkpoint_root: str,
                     specs: Mapping[str, EntitySpec] = ENTITIES,
-                    options: dict | None = None) -> list[IngestRun]:
+                    options: dict | None = None, set_aside: bool = False) -> list[IngestRun]:
     """Load every entity folder under ``raw_root`` into its bronze table.
 
     A folder without a spec gets one from its files (see ``undeclared_spec``).
+    A line that doesn't fit its schema fails the load of its entity; with
+    ``set_aside`` such lines go to a table ``<entity>_rejected`` and all others
+    are loaded, with the name of their file in ``source_file``.
     """
     names = entity_folders(spark, raw_root)
     before = {n: _table_rows(store, n) for n in names}
@@ -105,7 +136,11 @@ def ingest_entities(spark: SparkSession, raw_root: str, store: LayerStore, check
             spec = specs.get(name) or undeclared_spec(spark, folder, name, store, options)
             started[name] = start_entity_stream(
                 spark, folder, spec, store,
-                f"{checkpoint_root.rstrip('/')}/{name}", options=options)
+                f"{checkpoint_root.rstrip('/')}/{name}", options=options, set_aside=set_aside)
+            if set_aside:
+                rejected = f"{name}_rejected"
+                started[rejected] = start_reject_stream(
+                    spark, folder, spec, store, f"{checkpoint_root.rstrip('/')}/{rejected}", options)
         except Exception as exc:
             failures[name] = exc
     for name, query in started.items():

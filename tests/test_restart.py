@@ -6,7 +6,7 @@ import time
 import pytest
 
 from lakeforge.operators.merge import upsert
-from lakeforge.sources.ingest import ingest_entities
+from lakeforge.sources.ingest import IngestError, ingest_entities
 from lakeforge.sources.tables import LayerStore, SchemaChangeError
 
 
@@ -73,3 +73,18 @@ def test_late_files_and_undeclared_folders_are_loaded(spark, scratch):
     assert sorted(r.since for r in found.collect()) == ["2024-01-01", "soon"]
     with pytest.raises(ValueError, match="loaded by ingestion"):
         store.append(found, "promotions")
+
+
+def test_lines_that_do_not_fit_are_set_aside(spark, scratch):
+    raw, store = f"{scratch}/raw", LayerStore.fresh(spark, scratch, "bronze")
+    # Made-up lines: a word for a number, a field too few, one too many, and quoted commas.
+    deliver(f"{raw}/brands", "a.csv", 'brand_id,brand_name\n1,One\nx,Two\n3\n4,Four,!\n5,"Five, ""5"""\nNULL,NULL\n')
+    for _ in range(2):  # the second run finds nothing new
+        ingest_entities(spark, raw, store, f"{scratch}/checkpoints", set_aside=True)
+    loaded = store.read("brands")
+    assert sorted(((r.brand_id, r.brand_name) for r in loaded.collect()), key=str) == [(1, "One"), (5, 'Five, "5"'), (None, None)]
+    assert loaded.where("source_file not like '%/brands/a.csv'").isEmpty()
+    rejected = sorted((r.rejected_line, r.reason) for r in store.read("brands_rejected").collect())
+    assert rejected == [("3", "bad_length"), ("4,Four,!", "bad_length"), ("x,Two", "bad_value")]
+    with pytest.raises(IngestError):
+        ingest_entities(spark, raw, LayerStore.fresh(spark, f"{scratch}/strict", "bronze"), f"{scratch}/strict-checkpoints")

@@ -26,9 +26,9 @@ from lakeforge.llm.words import give_back_memory, text_slices
 
 #: Memory in bytes for words that a task has seen, before it
 #: forgets the rarer ones, and what each takes besides its letters.
-REMEMBERED, EACH_TAKES = 64 << 20, 120
-#: Texts whose new words are encoded together.
-TEXTS_EACH = 2000
+REMEMBERED, EACH_TAKES = 32 << 20, 120
+#: Texts whose new words are gathered, and words that are merged together.
+TEXTS_EACH, WORDS_EACH = 2000, 40_000
 #: Printable letters whose lower case and composition don't depend on their neighbours.
 _PLAIN = re.compile("[\x21-\x7e\xa1-\u024f]+")
 _PLAIN_LETTERS = {"\n", *map(chr, range(0x21, 0x7F)), *map(chr, range(0xA1, 0x250))}
@@ -187,8 +187,9 @@ class PairIndexEncoder:
         words = {w for w in split if type(w) is bytes}
         words.update(w for several in split if type(several) is list for w in several if type(w) is bytes)
         unknown = list(words.difference(self._words))
-        if unknown:
-            self._words.update(zip(unknown, self._merge_words(unknown), strict=True))
+        for first in range(0, len(unknown), WORDS_EACH):
+            part = unknown[first : first + WORDS_EACH]
+            self._words.update(zip(part, self._merge_words(part), strict=True))
         ids = [self._words[w] if type(w) is bytes else
                b"".join([self._words[x] if type(x) is bytes else x.to_bytes(4, "little") for x in w]) for w in split]
         self._chunks.update(zip(new, range(len(self._chunks), len(self._chunks) + len(new)), strict=True))

@@ -128,7 +128,7 @@ class CharacterNetwork:
                 "out": highest.T @ d, "out_bias": np.array([d.sum()])}
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.zeros(0), *(self.forward(codes[k : k + 2000])[0] for k in range(0, len(codes), 2000))])
+        return np.concatenate([np.zeros(0), *(self.forward(codes[k : k + 500])[0] for k in range(0, len(codes), 500))])
 
     def chances(self, pieces: list[bytes]) -> np.ndarray:
         """Calibrated probability of each view to be of a secret."""

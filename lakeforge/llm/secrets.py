@@ -5,21 +5,26 @@ that mixes letters and digits, and whatever follows a word like "password", is a
 the network scores with its surrounding characters. It learns from the rules' findings and from
 examples made of the texts' own words; candidates that no rule explains teach it nothing, for they
 may be secrets. Its threshold keeps at least a set share of known secrets.
+
+Every text teaches the network. The examples are dealt into groups that learn side by side, each
+from the same weights, and the mean of what they learned is where the next round begins.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.words import text_slices
+from lakeforge.llm.scratch import Scratch
+from lakeforge.llm.words import give_back_memory, text_slices
 
 #: Kinds of findings in the order that breaks ties, and the least length of what each must hold.
 KINDS = ("assign", "access", "hex", "model")
@@ -30,9 +35,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{6,}={0,2}")
 #: What follows a word that announces a secret.
 ANNOUNCED = re.compile(r"""(?:pass|pwd|secret|token|key|auth|bearer|credential|login)[a-z_-]{0,20}["']?(?:\s*(?:[:=]+|\bis\b)\s*|\s+)["']?(?:(?:bearer|basic|token)\s+)?([^\s"'<>,;]{5,}[^\s"'<>,;.:!?)])""", re.IGNORECASE)
+#: Ordinary words, of which examples are made.
+WORD = re.compile(r"(?<!\S)[^\W\d_]{3,12}(?=[\s.,])")
+#: Places of a text at which such words are looked for, and how far.
+WORD_PLACES, WORD_REACH = 24, 400
 
 BEFORE, INSIDE, AFTER = 20, 40, 8
 WIDTH, FILTERS, VECTOR = 5, 24, 8
+#: Turns of learning, and the part of the examples (one in so many) that calibrates the scores instead.
+ROUNDS, CHECKS = 3, 4
+#: Examples of a group that learns by itself, those learned from at once, and the least steps of a round.
+GROUP, BATCH, LEAST_STEPS = 100_000, 128, 270
+#: Weights are added up as whole numbers of this fraction, so that their order doesn't matter.
+FRACTION = 2.0**-32
+#: Logits are counted in steps of this size.
+BIN = 1 / 64
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -73,10 +90,10 @@ def _codes(pieces: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
 
 
-def made_examples(words: list[str], random: np.random.Generator) -> Iterator[tuple[bytes, int]]:
+def made_examples(words: list[str], draw: random.Random) -> Iterator[tuple[bytes, int]]:
     """Views of secrets (1) and of harmless strings (0), made up from ordinary words."""
-    pick = lambda options: options[random.integers(len(options))]
-    letters = lambda alphabet, least, most: "".join(pick(alphabet) for _ in range(random.integers(least, most)))
+    pick = draw.choice
+    letters = lambda alphabet, least, most: "".join(draw.choices(alphabet, k=draw.randrange(least, most)))
     digits, small = "0123456789", "abcdefghijklmnopqrstuvwxyz"
     number = lambda most: letters(digits, 1, most)
     word = lambda: pick(words)
@@ -95,6 +112,20 @@ def made_examples(words: list[str], random: np.random.Generator) -> Iterator[tup
         yield next(views(f"{before}{inside}{pick([' ', '. ', ', '])}{word()} {word()}", len(before), len(before) + len(inside))), label
 
 
+def examples(text: str) -> Iterator[tuple[bytes, int]]:
+    """Views of all findings of the rules in a text, and of examples made of words from all over it; equal texts give equal ones."""
+    for start, kind, end in rule_spans(text):
+        value = ASSIGN.match(text, start).start(2) if KINDS[kind] == "assign" else start
+        yield next(views(text, value, end)), 1
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+    places = [draw.randrange(len(text)) for _ in range(WORD_PLACES)] if text else []
+    words = [m[0] for at in places if (m := WORD.search(text, at, at + WORD_REACH))]
+    if not words and (only := WORD.search(text)):
+        words = [only[0]]
+    if words:
+        yield from made_examples(words, draw)
+
+
 @dataclass
 class CharacterNetwork:
     """One convolution over character vectors, its highest answers, and a logistic output."""
@@ -120,15 +151,16 @@ class CharacterNetwork:
         d_high = d[:, None] * w["out"] * (highest > 0)
         rows = np.arange(len(codes))[:, None]
         seen = given[rows, at]
-        letters = np.zeros_like(w["letters"])
+        letters = np.zeros(w["letters"].size)
         back = (d_high[..., None] * w["filters"].T).reshape(len(codes), FILTERS, VECTOR, WIDTH)
         for k in range(WIDTH):
-            np.add.at(letters, codes[rows, at + k], back[..., k])
-        return {"letters": letters, "filters": np.einsum("nfi,nf->if", seen, d_high), "bias": d_high.sum(0),
+            places = codes[rows, at + k][..., None] * np.int64(VECTOR) + np.arange(VECTOR)
+            letters += np.bincount(places.ravel(), back[..., k].ravel(), len(letters))
+        return {"letters": letters.reshape(w["letters"].shape).astype(np.float32), "filters": np.einsum("nfi,nf->if", seen, d_high), "bias": d_high.sum(0),
                 "out": highest.T @ d, "out_bias": np.array([d.sum()])}
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.zeros(0), *(self.forward(codes[k : k + 500])[0] for k in range(0, len(codes), 500))])
+        return np.concatenate([np.zeros(0), *(self.forward(codes[k : k + 128])[0] for k in range(0, len(codes), 128))])
 
     def chances(self, pieces: list[bytes]) -> np.ndarray:
         """Calibrated probability of each view to be of a secret."""
@@ -136,67 +168,133 @@ class CharacterNetwork:
         return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -30, 30)))
 
 
-def fit(texts: list[str], recall: float = 0.98, steps: int = 800, batch: int = 128) -> CharacterNetwork:
-    """Train on the findings of the rules in ``texts``, their ordinary words, and examples made of these.
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
 
-    A quarter of the examples calibrates the scores and sets the threshold: the highest that
-    keeps ``recall`` of the known secrets, and no more than 0.5. Without both kinds of examples,
-    the threshold is above 1 and the network finds nothing.
-    """
-    random = np.random.default_rng(11)
-    pieces, labels = [], []
-    for text in texts:
-        for start, kind, end in rule_spans(text):
-            value = ASSIGN.match(text, start).start(2) if KINDS[kind] == "assign" else start
-            pieces.append(next(views(text, value, end)))
-            labels.append(1)
-        words = [m for m in islice(re.finditer(r"(?<!\S)[^\W\d_]{3,12}(?=[\s.,])", text), 200)]
-        if words:
-            for piece, label in made_examples([m[0] for m in words], random):
-                pieces.append(piece)
-                labels.append(label)
-    normal = lambda *shape, scale: random.standard_normal(shape) * scale
-    network = CharacterNetwork({"letters": normal(256, VECTOR, scale=0.5), "filters": normal(VECTOR * WIDTH, FILTERS, scale=0.2),
-                                "bias": np.zeros(FILTERS), "out": normal(FILTERS, scale=0.2), "out_bias": np.zeros(1)})
-    labels = np.array(labels, float)
-    order = random.permutation(len(labels))
-    checks, learns = order[: len(order) // 4], order[len(order) // 4 :]
-    if min(labels[checks].sum(), (1 - labels[checks]).sum(), labels[learns].sum()) < 1:
-        network.threshold = 2.0
+    def with_weights(self, flat: np.ndarray) -> CharacterNetwork:
+        """The same network with other weights, given in the order of :meth:`flat`."""
+        parts = np.split(flat.astype(np.float32), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        return replace(self, weights={k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), parts, strict=True)})
+
+
+def new_network() -> CharacterNetwork:
+    draw = np.random.default_rng(11)
+    normal = lambda *shape, scale: (draw.standard_normal(shape) * scale).astype(np.float32)
+    return CharacterNetwork({"letters": normal(256, VECTOR, scale=0.5), "filters": normal(VECTOR * WIDTH, FILTERS, scale=0.2),
+                             "bias": np.zeros(FILTERS, np.float32), "out": normal(FILTERS, scale=0.2), "out_bias": np.zeros(1, np.float32)})
+
+
+def learn(network: CharacterNetwork, codes: np.ndarray, labels: np.ndarray, turn: int) -> CharacterNetwork:
+    """The network after one round over some examples, all of which it sees; the rarer kind more often."""
+    draw = np.random.default_rng(turn)
+    kinds = [np.flatnonzero(labels == k) for k in (0, 1)]
+    if not min(map(len, kinds)):
         return network
-    codes = _codes(pieces)
-    kinds = [learns[labels[learns] == k] for k in (0, 1)]
-    mean, spread = ({k: np.zeros_like(v) for k, v in network.weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        part = np.concatenate([random.choice(k, batch // 2) for k in kinds])
-        for name, g in network.gradients(codes[part], labels[part]).items():
+    half = BATCH // 2
+    steps = max(LEAST_STEPS, -(-max(map(len, kinds)) // half))
+    shown = [np.concatenate([draw.permutation(k) for _ in range(-(-steps * half // len(k)))])[: steps * half].reshape(steps, half) for k in kinds]
+    weights = {k: w.copy() for k, w in network.weights.items()}
+    network = replace(network, weights=weights)
+    mean, spread = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
+    for step, part in enumerate(np.concatenate(shown, axis=1), 1):
+        for name, g in network.gradients(codes[part], labels[part].astype(np.float32)).items():
             mean[name] += 0.1 * (g - mean[name])
             spread[name] += 0.01 * (g * g - spread[name])
-            network.weights[name] -= 0.01 * mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
-    logits, truth = network.logits(codes[checks]), labels[checks]
+            weights[name] -= 0.01 * 0.8**turn * mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
+    return network
+
+
+def calibrate(network: CharacterNetwork, logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, recall: float) -> CharacterNetwork:
+    """Fit a logistic curve from logits to labels, each of which stands for a count of examples, and set the threshold."""
     curve = np.array([1.0, 0.0])
     design = np.stack([logits, np.ones_like(logits)], axis=1)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ curve, -30, 30)))
-        slope = design.T @ (design * (p * (1 - p))[:, None]) + 0.1 * np.eye(2)
-        curve += 0.5 * np.clip(np.linalg.solve(slope, design.T @ (truth - p) - 0.1 * (curve - [1, 0])), -1, 1)
-    network.scale, network.shift = float(curve[0]), float(curve[1])
-    found = np.sort(network.chances([pieces[k] for k in checks[truth == 1]]))
-    network.threshold = min(0.5, float(found[int((1 - recall) * len(found))]))
-    return network
-
-
-def train(docs: DataFrame, most_texts: int = 4000, most_letters: int = 16_000_000) -> CharacterNetwork:
-    """Fit a network on whole texts, those with likely findings first, in the order of a hash of doc_id.
-
-    It takes up to ``most_texts`` of them, and no more once they hold ``most_letters`` together.
+        slope = design.T @ (design * (counts * p * (1 - p))[:, None]) + 0.1 * np.eye(2)
+        curve += 0.5 * np.clip(np.linalg.solve(slope, design.T @ (counts * (labels - p)) - 0.1 * (curve - [1, 0])), -1, 1)
+    secrets = labels == 1
+    order = np.argsort(logits[secrets])
+    missed = np.cumsum(counts[secrets][order])
+    # The lower edge of the step in which the last known secret lies that may be missed.
+    lowest = logits[secrets][order][np.searchsorted(missed, int((1 - recall) * missed[-1]), side="right")] - BIN / 2
+    threshold = 1 / (1 + np.exp(-np.clip(curve[0] * lowest + curve[1], -30, 30)))
+    return replace(network, scale=float(curve[0]), shift=float(curve[1]), threshold=min(0.5, float(threshold)))
+
+
+def _binned(logits: np.ndarray) -> np.ndarray:
+    return np.rint(logits / BIN).astype(np.int64)
+
+
+def fit(texts: list[str], recall: float = 0.98) -> CharacterNetwork:
+    """Train on texts in memory as :func:`train` does on a table."""
+    pieces, labels = zip(*(x for text in texts for x in examples(text)), strict=True)
+    codes, labels = _codes(list(pieces)), np.array(labels)
+    checks = np.random.default_rng(11).integers(CHECKS, size=len(labels)) == 0
+    network = new_network()
+    for turn in range(ROUNDS):
+        network = learn(network, codes[~checks], labels[~checks], turn)
+    return calibrate(network, _binned(network.logits(codes[checks])) * BIN, labels[checks], np.ones(checks.sum()), recall)
+
+
+def train(docs: DataFrame, recall: float = 0.98) -> CharacterNetwork:
+    """Train a network on all texts: the findings of the rules, and examples made of the texts' ordinary words.
+
+    ``docs`` needs doc_id and text. A quarter of the examples calibrates the scores and sets the
+    threshold: the highest that keeps ``recall`` of the known secrets, and no more than 0.5.
+    Without both kinds of examples, the threshold is above 1 and the network finds nothing. The
+    driver gets weights and counts of logits only, whose number doesn't grow with the texts.
     """
-    likely = F.col("text").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
-    rows = docs.where("text is not null").select("doc_id", F.length("text").alias("letters"), likely.alias("likely"), F.xxhash64("doc_id").alias("draw"))
-    first = rows.orderBy(F.desc("likely"), "draw", "doc_id").limit(most_texts).collect()
-    before = np.cumsum([0, *(row["letters"] for row in first)])
-    chosen = [row["doc_id"] for row, letters in zip(first, before, strict=False) if letters < most_letters]
-    return fit([row["text"] for row in docs.where(F.col("doc_id").isin(chosen)).select("doc_id", "text").orderBy("doc_id").collect()])
+    spark = docs.sparkSession
+    scratch = Scratch(spark)
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
+            rows = [(doc_id, place, *x) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+                    for place, x in enumerate(examples(text or ""))]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = (batch.schema.field(0).type, pa.int32(), pa.binary(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "place", "piece", "label"])
+
+    made = docs.select("doc_id", "text").mapInArrow(make, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, place int, piece binary, label int")
+    draw = F.xxhash64("doc_id", "place")
+    kept = scratch.keep(made.select("piece", "label", draw.alias("draw"), (F.pmod(draw, F.lit(CHECKS)) == 0).alias("checks")))
+    network = new_network()
+    counts = {(r["checks"], r["label"]): r["count"] for r in kept.groupBy("checks", "label").count().collect()}
+    if len(counts) < 4:
+        scratch.drop(kept)
+        return replace(network, threshold=2.0)
+    groups = -(-sum(counts.values()) // GROUP)
+    for turn in range(ROUNDS):
+        network = _learn_side_by_side(kept.where("NOT checks"), network, turn, groups)
+    shared = spark.sparkContext.broadcast(network)
+
+    def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _binned(shared.value.logits(_codes(batch.column(0).to_pylist()))) if batch.num_rows else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column(1)], ["bin", "label"])
+
+    checks = kept.where("checks").select("piece", "label").mapInArrow(logits, "bin long, label int")
+    curve = checks.groupBy("bin", "label").count().orderBy("bin", "label").collect()
+    scratch.drop(kept)
+    bins, labels, counts = (np.array([r[k] for r in curve], float) for k in range(3))
+    return calibrate(network, bins * BIN, labels, counts, recall)
+
+
+def _learn_side_by_side(rows: DataFrame, network: CharacterNetwork, turn: int, groups: int) -> CharacterNetwork:
+    """The mean of the networks that the groups of examples make of one."""
+    shared = rows.sparkSession.sparkContext.broadcast(network)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("draw", "ascending"), ("piece", "ascending")])
+        found = learn(shared.value, _codes(table.column("piece").to_pylist()), table.column("label").to_numpy(), turn).flat()
+        give_back_memory()
+        return pa.table({"at": np.arange(len(found), dtype=np.int32), "weight": np.rint(found / FRACTION).astype(np.int64)})
+
+    # Other bits of the draw than those that chose what calibrates.
+    group = F.pmod(F.shiftright("draw", 8), F.lit(groups))
+    learned = rows.withColumn("group", group).groupBy("group").applyInArrow(run, "at int, weight long")
+    means = learned.groupBy("at").agg((F.sum(F.col("weight").cast("decimal(20,0)")) / F.count("*")).cast("double").alias("weight"))
+    return network.with_weights(np.array([r["weight"] for r in means.orderBy("at").collect()]) * FRACTION)
 
 
 def _spans(texts: list[str | None], network: CharacterNetwork) -> list[list[tuple[int, int, int]]]:

@@ -19,6 +19,14 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables with the same columns hold the same rows, each equally often; NULLs are equal.
+
+    Both go through one shuffle, in which every distinct row of a side is at most once per task."""
+    sides = left.withColumn("__side", F.lit(1)).unionByName(right.withColumn("__side", F.lit(-1)))
+    return sides.groupBy(*left.columns).agg(F.sum("__side").alias("__more")).where("__more <> 0").isEmpty()
+
+
 def duplicate_profile(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: rows, distinct rows, distinct keys and keys delivered in
     more than one version (distinct rows once the ingestion stamp is

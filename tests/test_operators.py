@@ -61,3 +61,12 @@ def test_hll_exact_for_small_groups(spark):
                                "g int, c bigint")
     got = {r.g: r.n for r in df.groupBy("g").agg(approx_distinct("c").alias("n")).collect()}
     assert got == {g: g * 10 for g in range(1, 5)}
+
+
+def test_same_rows_counts_copies(spark):
+    from lakeforge.plans import quality
+    rows = lambda *given: spark.createDataFrame(given, "a int, b string")
+    some = rows((1, "x"), (1, "x"), (2, None), (None, None))
+    assert quality.same_rows(some, rows((None, None), (1, "x"), (2, None), (1, "x")))
+    assert not quality.same_rows(some, rows((None, None), (1, "x"), (2, None), (2, None)))
+    assert not quality.same_rows(some, some.limit(0)) and quality.same_rows(some.limit(0), some.limit(0))

@@ -1,6 +1,6 @@
 """Layered tables: partitioned overwrite replaces everything, path round trip."""
 
-from lakeforge.sources.tables import LayerStore, read_path, write_path
+from lakeforge.sources.tables import LayerStore, range_width, read_path, write_path
 
 
 def test_partitioned_overwrite_leaves_no_old_partition(spark, scratch):
@@ -21,3 +21,12 @@ def test_path_round_trip_keeps_text_nulls_and_blanks(spark, scratch):
     back = read_path(spark, f"{scratch}/t")
     assert back.schema == df.schema
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_larger_tables_get_wider_ranges_not_more(spark, scratch):
+    ids = spark.range(1_000_000, 4_000_000, 1000)
+    width = range_width(ids, "id", least=5_000)
+    store = LayerStore.fresh(spark, scratch, "silver")
+    assert store.overwrite(ids, "t", slice_by="id", slice_width=width).count() == 3000
+    assert len(store.stored("t").partitions) <= 201
+    assert range_width(ids.limit(10), "id", least=5_000) == 5_000 == range_width(ids.limit(0), "id", least=5_000)

@@ -84,6 +84,7 @@ def read_words(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
             whole = left[: len(value)] >= n
             codes.append((mix(value[whole]) % np.uint64(GRAM_ROWS)).astype(np.int32))
             owners.append(own[: len(value)][whole])
+    del sources, inner, left, own, value  # each as long as all letters, and the sort below needs room
     # A word of one letter has one 3-gram; the blank has none and gets row 0, which stays zero.
     blank = np.zeros(1, np.int32)
     owners, codes = np.concatenate([blank, *owners]), np.concatenate([blank, *codes])
@@ -137,7 +138,9 @@ class Network:
 
     def inputs(self, vectors: np.ndarray) -> np.ndarray:
         w = self.weights["input"]
-        return (vectors @ w.reshape(VECTOR, -1)).reshape(-1, 2, 3 * STATES) + self.weights["bias"]
+        inputs = (vectors @ w.reshape(VECTOR, -1)).reshape(-1, 2, 3 * STATES)
+        inputs += self.weights["bias"]  # in place, for there is a row for every distinct word
+        return inputs
 
     def run(self, inputs: np.ndarray, picked: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
         """Logit of each window. ``inputs`` are those of each word, ``picked`` the words of each window."""
@@ -208,7 +211,7 @@ class Network:
         return loss, g
 
     def window_logits(self, words: Words, picked: np.ndarray) -> np.ndarray:
-        inputs = self.inputs(self.vectors(words)).astype(np.float32)
+        inputs = self.inputs(self.vectors(words)).astype(np.float32, copy=False)
         parts = [self.run(inputs, picked[k : k + WINDOWS_EACH])[0] for k in range(0, len(picked), WINDOWS_EACH)]
         return np.concatenate([np.zeros(0, np.float32), *parts])
 

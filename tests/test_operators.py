@@ -2,9 +2,11 @@
 
 import random
 
+from lakeforge.operators import dedup
 from lakeforge.operators.hierarchy import walk_chains
 from lakeforge.operators.ranking import competition_rank
 from lakeforge.plans.approx import frequent_items
+from lakeforge.plans.quality import duplicate_profile
 
 
 def test_competition_rank_matches_brute_force(spark):
@@ -70,3 +72,19 @@ def test_same_rows_counts_copies(spark):
     assert quality.same_rows(some, rows((None, None), (1, "x"), (2, None), (1, "x")))
     assert not quality.same_rows(some, rows((None, None), (1, "x"), (2, None), (2, None)))
     assert not quality.same_rows(some, some.limit(0)) and quality.same_rows(some.limit(0), some.limit(0))
+
+
+def test_more_tasks_share_the_rows_of_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "MOST_ROWS", 100)
+    rows = spark.range(3000).selectExpr("id % 2000 as id", "if(id % 3 = 0, null, id % 7) as n").union(
+        spark.sql("select null, null from range(5)"))
+    found = dedup.distinct_rows(rows)
+    assert found.rdd.getNumPartitions() == 31  # a fixed number would give each task more rows of a larger table
+    assert found.count() == rows.distinct().count()
+
+
+def test_versions_are_counted_per_key(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 1), (1, "a", 2), (2, "a", 1), (2, "b", 1), (None, "a", 1), (None, None, 1)],
+                                 "id int, name string, ingested_at int")
+    assert duplicate_profile("t", rows, ["id"]).collect() == [("t", 7, 6, 3, 2)]
+    assert duplicate_profile("t", rows.limit(0), ["id"]).collect() == [("t", 0, 0, 0, 0)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.text import WHOLE_ROW_JSON
 from lakeforge.entities import INGESTED_AT
 from lakeforge.functions.dates import parse_order_day
+from lakeforge.operators.dedup import dealt_out
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -32,23 +33,19 @@ def duplicate_profile(name: str, df: DataFrame, keys: Sequence[str]) -> DataFram
     more than one version (distinct rows once the ingestion stamp is
     ignored).  NULL key parts compare equal.
 
-    One grouped count over all columns (partially aggregated, so repeated
-    rows collapse on the map side) feeds every measure.
+    The rows are dealt out by their key once.  Each task then counts equal rows,
+    the versions among them and the keys of these, so no measure needs a shuffle
+    of its own.
     """
-    tag = F.lit(name).alias("table_name")
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    totals = rows.agg(F.sum("copies").alias("raw_rows"),
-                      F.count(F.lit(1)).alias("distinct_rows")).select(tag, "raw_rows",
-                                                                        "distinct_rows")
     payload = [c for c in df.columns if c != INGESTED_AT]
-    per_key = (rows.select(*payload).distinct().groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("versions")))
-    key_stats = (per_key.agg(F.count(F.lit(1)).alias("distinct_keys"),
-                             F.count_if(F.col("versions") >= 2).alias("versioned_keys"))
-                 .select(tag, "distinct_keys", "versioned_keys"))
-    return (totals.join(key_stats, "table_name")
-            .select("table_name", F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-                    "distinct_rows", "distinct_keys", "versioned_keys"))
+    rows = dealt_out(df, keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = rows.groupBy(*payload).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("deliveries"))
+    per_key = versions.groupBy(*keys).agg(F.sum("copies").alias("copies"), F.sum("deliveries").alias("deliveries"),
+                                          F.count(F.lit(1)).alias("versions"))
+    return per_key.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"),
+                       F.coalesce(F.sum("deliveries"), F.lit(0)).alias("distinct_rows"),
+                       F.count(F.lit(1)).alias("distinct_keys"),
+                       F.count_if(F.col("versions") >= 2).alias("versioned_keys")).select(F.lit(name).alias("table_name"), "*")
 
 
 def duplicate_report(tables: Mapping[str, DataFrame],

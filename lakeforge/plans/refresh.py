@@ -54,12 +54,18 @@ def silver_refresh(bronze: Mapping[str, DataFrame], silver: LayerStore,
 
 def gold_refresh(silver: LayerStore, gold: LayerStore, as_of: datetime | None = None,
                  allow_schema_change: bool = False) -> dict[str, int]:
-    """Build the star schema and KPIs from the silver tables."""
+    """Build the star schema and KPIs from the silver tables.
+
+    A new sales fact keeps the buckets in which silver orders and their lines are joined, so that
+    totals of orders need no shuffle. One that exists keeps its layout.
+    """
     as_of = as_of or run_instant()
     s = {name: silver.read(name) for name in SILVER_TABLES}
 
-    def put(df: DataFrame, table: str) -> DataFrame:
-        return gold.overwrite(df, table, allow_schema_change=allow_schema_change)
+    def put(df: DataFrame, table: str, bucket_by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+        return gold.overwrite(df, table, allow_schema_change=allow_schema_change, bucket_by=bucket_by, buckets=buckets)
+
+    like_lines = (None, None) if gold.exists("fact_sales") else silver.bucketing.get("order_items", (None, None))
 
     out = {
         "dim_products": put(star.dim_products(s["products"], s["brands"], s["categories"]),
@@ -68,7 +74,7 @@ def gold_refresh(silver: LayerStore, gold: LayerStore, as_of: datetime | None =
         "dim_stores": put(star.dim_stores(s["stores"]), "dim_stores"),
         "dim_staffs": put(star.dim_staffs(s["staffs"]), "dim_staffs"),
         "fact_sales": put(star.fact_sales(s["order_items"], s["orders"], s["products"]),
-                          "fact_sales"),
+                          "fact_sales", *like_lines),
         "fact_inventory": put(star.fact_inventory(s["stocks"], as_of), "fact_inventory"),
     }
     fact = gold.read("fact_sales")

@@ -75,6 +75,21 @@ def test_silver_orders_and_lines_join_without_shuffle(spark, data_root, scratch)
     assert "hashpartitioning(order_id" not in text
 
 
+def test_order_totals_of_stored_sales_need_no_shuffle(spark, data_root, scratch):
+    from lakeforge.entities import ENTITIES
+    from lakeforge.plans import kpis
+    from lakeforge.plans.refresh import gold_refresh, silver_refresh
+
+    folder = os.path.join(data_root, "sf0.001")
+    silver, gold_tables = LayerStore.fresh(spark, scratch, "silver"), LayerStore.fresh(spark, scratch, "gold")
+    silver_refresh({n: raw(spark, folder, n) for n in ENTITIES}, silver)
+    gold_refresh(silver, gold_tables)
+    totals = kpis.per_order(gold_tables.read("fact_sales"))
+    text = plan_text(totals)
+    assert "Bucketed: true" in text and "Exchange" not in text
+    assert totals.count() == totals.select("order_id").distinct().count() > 0
+
+
 def test_sales_year_over_year_reads_only_its_windows(spark, scratch):
     from lakeforge.plans.insights import sales_year_over_year
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -222,15 +222,15 @@ class LayerStore:
         self.ensure_layer()
         folder = new_folder(self.spark, self.table_path(table))
         if SLICE in df.columns:
-            df.write.format(self.fmt).partitionBy(SLICE).save(folder)
+            self._writer(df).partitionBy(SLICE).save(folder)
         elif layout.slice_by:
             df = df.withColumn(SLICE, slice_of(df, layout))
-            df.hint("rebalance", SLICE).write.format(self.fmt).partitionBy(SLICE).save(folder)
+            self._writer(df.hint("rebalance", SLICE)).partitionBy(SLICE).save(folder)
         elif layout.buckets:
             # One shuffle into the buckets, so each bucket is one file. Only tables can be written
             # in buckets, so the files are written through one that is then taken from the catalog.
             building = f"{table}_building_{uuid.uuid4().hex[:8]}"
-            (df.repartition(layout.buckets, *layout.bucket_by).write.format(self.fmt).option("path", folder)
+            (self._writer(df.repartition(layout.buckets, *layout.bucket_by)).option("path", folder)
              .bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by).saveAsTable(f"{self.layer}.{building}"))
             self.spark.sql(f"DROP TABLE {self.qualified(building)}")
         elif layout.partition_by:
@@ -240,16 +240,21 @@ class LayerStore:
             before = self.spark.conf.get(merging)
             self.spark.conf.set(merging, "false")
             try:
-                df.hint("rebalance", layout.partition_by).write.format(self.fmt).partitionBy(layout.partition_by).save(folder)
+                self._writer(df.hint("rebalance", layout.partition_by)).partitionBy(layout.partition_by).save(folder)
             finally:
                 self.spark.conf.set(merging, before)
         else:
-            df.write.format(self.fmt).save(folder)
+            self._writer(df).save(folder)
         publish(self.spark, folder, df.schema, layout, replaced)
         self._register(table, self.stored(table))
         remove_unused(self.spark, self.table_path(table))
         return self.read(table)
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        """A writer of the layer's file format. Tables are written anew at each refresh, so smaller files save much disk traffic."""
+        writer = df.write.format(self.fmt)
+        return writer.option("compression", "zstd") if self.fmt in ("parquet", "orc") else writer
+
     def with_slice(self, rows: DataFrame, table: str) -> DataFrame:
         """Rows with the range that each lies in, for a table that is laid out by ranges of a key."""
         return rows.withColumn(SLICE, slice_of(rows, self.stored(table).layout))
@@ -310,10 +315,10 @@ class LayerStore:
         if now:
             if now.layout != Layout():
                 raise ValueError(f"{self.layer}.{table} has a layout that appending doesn't keep; upsert new rows")
-            df.select(*now.schema.names).write.mode("append").format(self.fmt).save(now.whole)
+            self._writer(df.select(*now.schema.names)).mode("append").save(now.whole)
             self.spark.catalog.refreshTable(f"{self.layer}.{table}")
             return
-        writer = df.write.mode("append").format(self.fmt).option("path", self.table_path(table))
+        writer = self._writer(df).mode("append").option("path", self.table_path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.layer}.{table}")

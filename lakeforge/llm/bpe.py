@@ -1,8 +1,12 @@
 """Byte-pair encoding with a pair occurrence index, and decoding.
 
-The new words of a batch are laid out in one row of symbols. An index maps each mergeable
-pair to all of its positions; ranks are applied in ascending order, each to every position
-it still has, and the pairs that a merge makes join the lists of their own, higher ranks.
+The new words of a batch are laid out in one row of symbols, with an index of the mergeable
+pairs in it. Words don't affect each other, so each round merges the pair of lowest rank of
+every word, wherever that pair occurs in it, and indexes the pairs that this makes.
+
+A round passes over the whole of a word, which long ones would need too often. For these the
+index maps each pair to all of its positions; ranks are applied in ascending order, each to every
+position it still has, and the pairs that a merge makes join the lists of their own, higher ranks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from lakeforge.llm.words import give_back_memory, text_slices
 REMEMBERED, EACH_TAKES = 32 << 20, 120
 #: Texts whose new words are gathered, and words that are merged together.
 TEXTS_EACH, WORDS_EACH = 2000, 40_000
+#: Bytes of a word up to which rounds over all words are faster than a list of positions for each pair.
+SHORT = 100
 #: Printable letters whose lower case and composition don't depend on their neighbours.
 _PLAIN = re.compile("[\x21-\x7e\xa1-\u024f]+")
 _PLAIN_LETTERS = {"\n", *map(chr, range(0x21, 0x7F)), *map(chr, range(0xA1, 0x250))}
@@ -71,6 +77,7 @@ class PairIndexEncoder:
         keys = np.array([a << 20 | b for a, b, _ in self._merges], np.int64)
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
+        self._made = np.array([new for _, _, new in self._merges])
         self.forget()
 
     def forget(self) -> None:
@@ -88,14 +95,60 @@ class PairIndexEncoder:
         found = np.flatnonzero(self._keys[at] == pairs)
         return found, self._ranks[at[found]]
 
-    def _merge_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word after all merges."""
+    def _symbols_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all words in a row before any merge, and where each word ends."""
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        n = len(data)
-        symbols = np.full(n + 1, -1)
-        symbols[:n] = self._inner[data]
+        symbols = self._inner[data]
         symbols[ends - 1] = self._last[data[ends - 1]]
+        return symbols, ends
+
+    @staticmethod
+    def _ids_left(symbols: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Ids of each word from a row of symbols in which those merged into others are negative."""
+        alive = symbols >= 0
+        ids = symbols[alive].astype("<u4").tobytes()
+        cuts = [0, *(4 * np.cumsum(alive)[ends - 1]).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def _merge_short_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word after all merges, made in all words at once."""
+        symbols, ends = self._symbols_of(words)
+        final = np.full(len(symbols), -1)
+        none = len(self._merges)
+        places = np.arange(len(symbols))
+        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        # The index: for each symbol, the rank of its pair with the next one of the word.
+        ranks = np.full(len(symbols), none)
+        changed = places
+        while len(symbols):
+            changed = changed[changed < len(symbols) - 1]
+            ranks[changed] = none
+            changed = changed[word[changed] == word[changed + 1]]
+            found, new = self._ranks_of(symbols[changed] << 20 | symbols[changed + 1])
+            ranks[changed[found]] = new
+
+            begins = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, begins), np.diff(begins, append=len(word)))
+            kept = lowest < none
+            final[places[~kept]] = symbols[~kept]
+            first = np.flatnonzero(kept & (ranks == lowest))
+            # Places side by side are overlapping pairs of equal symbols: every other one counts.
+            runs = np.flatnonzero(np.diff(first, prepend=-2) != 1)
+            first = first[(np.arange(len(first)) - np.repeat(runs, np.diff(runs, append=len(first)))) % 2 == 0]
+            symbols[first] = self._made[ranks[first]]
+            kept[first + 1] = False
+            merged = np.cumsum(kept)[first] - 1
+            symbols, word, places, ranks = symbols[kept], word[kept], places[kept], ranks[kept]
+            ranks[merged] = none
+            changed = np.concatenate([merged, merged[merged > 0] - 1])
+        return self._ids_left(final, ends)
+
+    def _merge_long_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word after all merges, made rank by rank."""
+        symbols, ends = self._symbols_of(words)
+        n = len(symbols)
+        symbols = np.append(symbols, -1)
         # The place n, without a symbol, stands before and after every word.
         before, after = np.arange(-1, n), np.arange(1, n + 2)
         before[np.concatenate([[0], ends])] = n
@@ -135,10 +188,7 @@ class PairIndexEncoder:
                 else:
                     index[k] = [place]
                     heapq.heappush(heap, k)
-        alive = symbols[:n] >= 0
-        ids = symbols[:n][alive].astype("<u4").tobytes()
-        cuts = [0, *(4 * np.cumsum(alive)[ends - 1]).tolist()]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        return self._ids_left(symbols[:n], ends)
 
     @staticmethod
     def _apart(places: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -187,9 +237,11 @@ class PairIndexEncoder:
         words = {w for w in split if type(w) is bytes}
         words.update(w for several in split if type(several) is list for w in several if type(w) is bytes)
         unknown = list(words.difference(self._words))
-        for first in range(0, len(unknown), WORDS_EACH):
-            part = unknown[first : first + WORDS_EACH]
-            self._words.update(zip(part, self._merge_words(part), strict=True))
+        for merge, some in ((self._merge_short_words, [w for w in unknown if len(w) <= SHORT]),
+                            (self._merge_long_words, [w for w in unknown if len(w) > SHORT])):
+            for first in range(0, len(some), WORDS_EACH):
+                part = some[first : first + WORDS_EACH]
+                self._words.update(zip(part, merge(part), strict=True))
         ids = [self._words[w] if type(w) is bytes else
                b"".join([self._words[x] if type(x) is bytes else x.to_bytes(4, "little") for x in w]) for w in split]
         self._chunks.update(zip(new, range(len(self._chunks), len(self._chunks) + len(new)), strict=True))

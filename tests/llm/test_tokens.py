@@ -33,6 +33,24 @@ def test_any_text_encodes_as_by_the_library(text, tokenizer_path, library):
     assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_any_length_merge_as_by_the_library(tokenizer_path, library):
+    words = [letters * k for letters in ("a", "l", "ab", "lla", "é") for k in (1, 2, 3, 7, 49, 50, 51, 99, 100, 101, 130)]
+    with open(tokenizer_path, encoding="utf-8") as file:
+        ids = next(encoder(file.read()).encode([" ".join(words).encode()]))
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(" ".join(words), add_special_tokens=False).ids
+
+
+def test_many_new_words_merge_in_few_rounds(tokenizer_path, monkeypatch):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        coder = encoder(file.read())
+    coder.forget()
+    lookups, ranks_of = [], coder._ranks_of
+    monkeypatch.setattr(coder, "_ranks_of", lambda pairs: lookups.append(len(pairs)) or ranks_of(pairs))
+    letters = np.random.default_rng(1).choice(list("aeinorst"), (3000, 12))
+    next(coder.encode([" ".join(map("".join, letters)).encode()]))
+    assert 0 < len(lookups) <= 12
+
+
 def test_no_documents_encode_to_nothing(make_docs, tokenizer_path):
     assert encode_digests(make_docs([]), tokenizer_path).collect() == []
     assert pack_documents(make_docs([]), tokenizer_path).collect() == []

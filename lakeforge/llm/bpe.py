@@ -14,12 +14,12 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,13 @@ from lakeforge.llm.words import give_back_memory, text_slices
 #: forgets the rarer ones, and what each takes besides its letters.
 REMEMBERED, EACH_TAKES = 32 << 20, 120
 #: Texts whose new words are gathered, and words that are merged together.
-TEXTS_EACH, WORDS_EACH = 2000, 40_000
+TEXTS_EACH, WORDS_EACH = 2000, 8000
 #: Bytes of a word up to which rounds over all words are faster than a list of positions for each pair.
 SHORT = 100
 #: Printable letters whose lower case and composition don't depend on their neighbours.
 _PLAIN = re.compile("[\x21-\x7e\xa1-\u024f]+")
-_PLAIN_LETTERS = {"\n", *map(chr, range(0x21, 0x7F)), *map(chr, range(0xA1, 0x250))}
 #: Marks that, at the end of a word, are a word of their own.
-_MARKS = frozenset(".,;:!?")
+_MARKS = frozenset([b".", b",", b";", b":", b"!", b"?"])
 
 
 def byte_letters() -> list[str]:
@@ -83,8 +82,8 @@ class PairIndexEncoder:
     def forget(self) -> None:
         """Free the memory of words seen so far."""
         self._remembered = 0
-        #: Ids of words; plain bytes keep the garbage collector away.
-        self._words: dict[bytes, bytes] = {}
+        #: Ids of words and special tokens; plain bytes keep the garbage collector away.
+        self._words: dict[bytes | int, bytes] = {i: i.to_bytes(4, "little") for i in self.special.values()}
         #: A number for each chunk, the ids of all chunks in a row, and where those of each begin.
         self._chunks: dict[bytes, int] = {}
         self._ids, self._starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
@@ -116,10 +115,10 @@ class PairIndexEncoder:
         symbols, ends = self._symbols_of(words)
         final = np.full(len(symbols), -1)
         none = len(self._merges)
-        places = np.arange(len(symbols))
-        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        places = np.arange(len(symbols), dtype=np.int32)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0))
         # The index: for each symbol, the rank of its pair with the next one of the word.
-        ranks = np.full(len(symbols), none)
+        ranks = np.full(len(symbols), none, np.int32)
         changed = places
         while len(symbols):
             changed = changed[changed < len(symbols) - 1]
@@ -205,7 +204,8 @@ class PairIndexEncoder:
     def _split(self, chunk: str) -> list[bytes | int]:
         """Words of a chunk as UTF-8, and special tokens as their ids."""
         if _PLAIN.fullmatch(chunk) and "<|" not in chunk:
-            return [x.encode() for x in self._pieces_of(chunk.lower())]
+            low = chunk.lower()
+            return [low.encode()] if low.isalpha() else [x.encode() for x in self._pieces_of(low)]
         found: list[bytes | int] = []
         for part in self._special_split.split(chunk) if self.special else [chunk]:
             if part in self.special:
@@ -216,42 +216,45 @@ class PairIndexEncoder:
                           for x, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
         return found
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _learn(self, chunks: list[bytes]) -> None:
         """Encode chunks that aren't remembered."""
         if self._remembered > REMEMBERED:
-            self._keep_only(list(chunks.intersection(self._chunks)))
-        new = list(chunks.difference(self._chunks))
+            self._keep_only([c for c in chunks if c in self._chunks])
+        new = [c for c in chunks if c not in self._chunks]
         if not new:
             return
-        text = b"\n".join(new).decode()
-        plain = not set(text).difference(_PLAIN_LETTERS)
-        split: list[bytes | list[bytes | int]] = []
-        for chunk, low in zip(text.split("\n"), text.lower().split("\n"), strict=True):
-            known = plain or _PLAIN.fullmatch(chunk)
-            if known and low.isalpha():
-                split.append(low.encode())
-            elif known and low[-1] in _MARKS and low[:-1].isalpha():
-                split.append([low[:-1].encode(), low[-1].encode()])
+        words: list[bytes | int] = []
+        counts = []
+        text = b"\n".join(new)
+        for chunk, low in zip(new, text.lower().split(b"\n"), strict=True):
+            if low.isalpha():  # of bytes, only A-Z and a-z are letters
+                words.append(low)
+                counts.append(1)
+            elif low[-1:] in _MARKS and low[:-1].isalpha():
+                words += low[:-1], low[-1:]
+                counts.append(2)
             else:
-                split.append(self._split(chunk))
-        words = {w for w in split if type(w) is bytes}
-        words.update(w for several in split if type(several) is list for w in several if type(w) is bytes)
-        unknown = list(words.difference(self._words))
+                found = self._split(chunk.decode())
+                words += found
+                counts.append(len(found))
+        unknown = list(set(words).difference(self._words))
         for merge, some in ((self._merge_short_words, [w for w in unknown if len(w) <= SHORT]),
                             (self._merge_long_words, [w for w in unknown if len(w) > SHORT])):
             for first in range(0, len(some), WORDS_EACH):
                 part = some[first : first + WORDS_EACH]
                 self._words.update(zip(part, merge(part), strict=True))
-        ids = [self._words[w] if type(w) is bytes else
-               b"".join([self._words[x] if type(x) is bytes else x.to_bytes(4, "little") for x in w]) for w in split]
+        ids = list(map(self._words.__getitem__, words))
+        ends = np.cumsum([0, *map(len, ids)])[np.cumsum(counts)] // 4
         self._chunks.update(zip(new, range(len(self._chunks), len(self._chunks) + len(new)), strict=True))
         self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), "<u4")])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + ends])
         self._remembered += len(text) + EACH_TAKES * len(new) + sum(map(len, unknown)) + EACH_TAKES * len(unknown)
 
-    def _ids_of(self, chunks: Iterable[bytes], count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known chunks in a row, and where those of each end, from 0 on."""
-        numbers = np.fromiter(map(self._chunks.__getitem__, chunks), np.int64, count)
+    def _numbers_of(self, chunks: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self._chunks.__getitem__, chunks), np.int64, len(chunks))
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known chunks, given by their numbers, in a row, and where those of each end, from 0 on."""
         starts = self._starts[numbers]
         lengths = self._starts[numbers + 1] - starts
         ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -259,7 +262,7 @@ class PairIndexEncoder:
 
     def _keep_only(self, chunks: list[bytes]) -> None:
         """Forget all words but those of some known chunks."""
-        ids, ends = self._ids_of(chunks, len(chunks))
+        ids, ends = self._ids_of(self._numbers_of(chunks))
         self.forget()
         self._chunks, self._ids, self._starts = dict(zip(chunks, range(len(chunks)), strict=True)), ids, ends
         self._remembered = sum(map(len, chunks)) + EACH_TAKES * len(chunks)
@@ -267,12 +270,16 @@ class PairIndexEncoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         for first in range(0, len(texts), TEXTS_EACH):
-            split = [text.split() for text in texts[first : first + TEXTS_EACH]]
-            self._learn(set().union(*split))
-            counts = np.fromiter(map(len, split), np.int64, len(split))
-            ids, ends = self._ids_of(chain.from_iterable(split), counts.sum())
+            some = pa.array(texts[first : first + TEXTS_EACH], pa.large_binary())
+            split = pc.ascii_split_whitespace(some.view(pa.large_string()))
+            # Each distinct chunk is looked up once; an empty one stands before or after blanks at a text's end.
+            found = split.flatten().view(pa.large_binary()).dictionary_encode()
+            listed = pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary)
+            chunks = pc.binary_join(listed, pa.scalar(b"\n", pa.large_binary()))[0].as_py().split(b"\n")
+            self._learn(chunks)
+            ids, ends = self._ids_of(self._numbers_of(chunks)[found.indices.to_numpy()])
             ids = ids.tobytes()
-            cuts = 4 * ends[np.concatenate([[0], np.cumsum(counts)])]
+            cuts = 4 * ends[split.offsets.to_numpy()]
             for a, b in zip(cuts.tolist(), cuts[1:].tolist(), strict=False):
                 yield ids[a:b]
 
